@@ -1,3 +1,23 @@
-"""Reference SQL stating what some queries return, used to test them."""
+"""Reference SQL (DuckDB dialect, tables registered as views under their own
+names) that states what some queries return. Each statement lives in
+``pkgvault/operators/sql/<query>.sql`` beside the operators it checks."""
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+                       "operators", "sql")
+
+
+def load_reference_sql() -> dict[str, str]:
+    """Query name -> reference SQL for every statement shipped with the library."""
+    out = {}
+    for name in sorted(os.listdir(SQL_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out
+
+
+ORACLE_SQL: dict[str, str] = load_reference_sql()
