@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pkgvault.functions import arch_rank, channel_rank, flag, is_package_file, list_tokens
 from pkgvault.schemas import ARCHES, CATALOG_COLUMNS, CATALOG_KEY, PARTITION_KEY
+from pkgvault.session import cut_lineage
 from pkgvault.sources.change_lists import added_tokens, distinct_lists, removed_tokens
 
 #: The build platform whose repositories keep debug packages apart.
@@ -116,7 +117,8 @@ def admit_publishes(requests: DataFrame, change_lists: DataFrame, store: DataFra
     verdict = (F.when(F.col("mirror_locked"), F.lit(MIRROR_BUSY))
                .when(F.col("n_missing") > 0, F.lit(MISSING_ARTIFACTS))
                .otherwise(F.lit(ADMITTED)))
-    return gated.withColumn("verdict", verdict)
+    # one row per request, read by every later step of a publish batch
+    return cut_lineage(gated.withColumn("verdict", verdict))
 
 
 def admitted_only(gated: DataFrame) -> DataFrame:
@@ -236,12 +238,13 @@ def apply_changes(catalog: DataFrame, gated: DataFrame, change_lists: DataFrame,
     ``replaced`` (old sha1) for a live row overwritten, and ``added`` (new
     sha1) for every addition.
     """
-    events = _events(gated, change_lists, store)
-    seq = _sequenced(catalog, events)
+    # the per-key event table is small (it grows with the change lists, not
+    # the catalog) and feeds both outputs: materialise it once
+    seq = cut_lineage(_sequenced(catalog, _events(gated, change_lists, store)))
 
     final = (seq.where(F.col("is_last") & F.col("after.present"))
              .select(*CATALOG_KEY, F.col("after.sha1").alias("sha1")))
-    touched = events.select(*CATALOG_KEY).distinct()
+    touched = seq.select(*CATALOG_KEY).distinct()
     untouched = distinct_catalog(catalog).join(touched, CATALOG_KEY, "left_anti")
     new_catalog = untouched.unionByName(final)
 

@@ -25,30 +25,33 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def committed_attempts(spark: SparkSession, location: str) -> list[str]:
-    """Paths of the committed attempts under ``location``, oldest name first."""
+def committed_attempts(spark: SparkSession, location: str, tag: str = "") -> list[str]:
+    """Paths of the committed attempts under ``location`` whose name starts
+    with ``tag``, in name order."""
     fs, jvm = _fs(spark, location)
     markers = jvm.org.apache.hadoop.fs.Path(os.path.join(location, MARKERS))
     if not fs.exists(markers):
         return []
     names = sorted(status.getPath().getName() for status in fs.listStatus(markers))
-    return [os.path.join(location, f"attempt={name}") for name in names]
+    return [os.path.join(location, f"attempt={name}") for name in names
+            if name.startswith(tag)]
 
 
 def write_committed(df: DataFrame, location: str,
                     write: Callable[[DataFrame, str], None] | None = None,
-                    reuse: bool = True) -> str:
+                    reuse: bool = True, tag: str = "") -> str:
     """Write ``df`` once under ``location`` and return the attempt path.
 
-    With ``reuse`` a committed attempt from an earlier run is returned
-    unchanged; otherwise (append-style outputs) a new attempt is added.
+    With ``reuse`` a committed attempt with the same ``tag`` (from an earlier
+    run, or an earlier try of the same stream batch) is returned unchanged;
+    otherwise (append-style outputs) a new attempt is added.
     """
     spark = df.sparkSession
     if reuse:
-        done = committed_attempts(spark, location)
+        done = committed_attempts(spark, location, tag)
         if done:
             return done[0]
-    attempt = uuid.uuid4().hex
+    attempt = tag + uuid.uuid4().hex
     path = os.path.join(location, f"attempt={attempt}")
     if write is None:
         df.write.mode("errorifexists").parquet(path)

@@ -52,7 +52,11 @@ def scan_change_lists(change_lists: DataFrame) -> DataFrame:
     40 lower-case hex digits is kept with ``valid`` false, so callers can
     quarantine it with its origin. Blank lists give no rows.
     """
-    lists = distinct_lists(change_lists)
+    return list_tokens_of(distinct_lists(change_lists))
+
+
+def list_tokens_of(lists: DataFrame) -> DataFrame:
+    """Tokens of already de-duplicated list rows (see :func:`scan_change_lists`)."""
     exploded = lists.select(
         "publish_id", "arch",
         F.when(F.col("kind") == "new", F.lit("add"))
