@@ -22,10 +22,9 @@ def read_list_files(spark: SparkSession, root: str) -> DataFrame:
     meaning: an empty list changes nothing.
     """
     raw = (spark.read.schema(StructType([StructField("value", StringType())]))
-           .option("wholetext", True)
            .option("recursiveFileLookup", True)
            .option("pathGlobFilter", "*.list")
-           .text(root))
+           .text(root, wholetext=True))
     path = F.col("_metadata.file_path")
     return raw.select(
         F.regexp_extract(path, LIST_FILE_PATTERN, 1).cast("long").alias("publish_id"),
