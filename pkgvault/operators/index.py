@@ -76,16 +76,20 @@ def refresh_index(old_index: DataFrame, new_catalog: DataFrame, store: DataFrame
             .unionByName(_with_headers(rebuilt, store)))
 
 
-def read_group_file(spark: SparkSession, path: str) -> DataFrame:
-    """Package groups of a group file (``<comps><group><id>…</id><packagelist>
-    <packagereq>name</packagereq>…``) as ``group_id, name`` rows."""
+def read_group_files(spark: SparkSession, root: str) -> DataFrame:
+    """Package groups of every platform's group file as ``tree, group_id, name``.
+
+    Files live under ``<root>/tree=<tree>/``; each holds ``<group>`` elements
+    (``<group><id>…</id><packagelist><packagereq>name</packagereq>…``), read
+    as rows by the XML source, so a large file is split across tasks.
+    """
     groups = (spark.read.format("xml").option("rowTag", "group")
-              .schema("id string, packagelist struct<packagereq: array<string>>")
-              .load(path))
-    return (groups.select(F.col("id").alias("group_id"),
+              .schema("id string, packagelist struct<packagereq: array<string>>, tree string")
+              .load(root))
+    return (groups.select("tree", F.col("id").alias("group_id"),
                           F.explode("packagelist.packagereq").alias("name"))
             .where(F.col("name").isNotNull())
-            .select(F.col("group_id"), F.trim("name").alias("name"))
+            .select("tree", "group_id", F.trim("name").alias("name"))
             .distinct())
 
 
@@ -123,5 +127,5 @@ def index_for_keys(index_rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 __all__ = ["CATALOG_KEY", "HEADER_COLUMNS", "INDEX_COLUMNS", "attach_groups",
-           "build_index", "build_index_rows", "index_for_keys", "read_group_file",
+           "build_index", "build_index_rows", "index_for_keys", "read_group_files",
            "refresh_index", "resign_worklist", "summarize_index"]

@@ -97,10 +97,12 @@ def build_run(spark: SparkSession, builds: DataFrame, project_files: DataFrame,
               artifacts: DataFrame, out_dir: str) -> DataFrame:
     """Spec check, stage outcomes, exit code and manifest of every build.
 
-    Writes one JSON manifest document per delivered build under
-    ``out_dir/manifests/build_id=<id>`` and the merged logs of both stages
-    under ``out_dir/logs``. Package headers are parsed in the scan stage and
-    payloads are dropped before any shuffle.
+    Writes one JSON manifest document per delivered build as JSON Lines
+    under ``out_dir/manifests`` (one line ``{"build_id": …, "packages": […]}``
+    per build, so millions of builds do not become millions of folders) and
+    the merged logs of both stages as one table under ``out_dir/logs``.
+    Package headers are parsed in the scan stage and payloads are dropped
+    before any shuffle.
     """
     checks = B.check_single_spec(builds, project_files)
     outcomes = B.build_outcomes(builds, checks)
@@ -111,10 +113,10 @@ def build_run(spark: SparkSession, builds: DataFrame, project_files: DataFrame,
                       F.when(F.col("has_manifest"), F.col("json")).alias("manifest")))
     result_path = write_committed(result, os.path.join(out_dir, "outcomes"))
     result = spark.read.parquet(result_path)
-    write_committed(result.where(F.col("manifest").isNotNull())
-                    .select("build_id", F.col("manifest").alias("value")),
-                    os.path.join(out_dir, "manifests"),
-                    lambda df, p: df.write.partitionBy("build_id").text(p))
-    write_committed(B.collect_logs(artifacts), os.path.join(out_dir, "logs"),
-                    lambda df, p: df.write.partitionBy("build_id").parquet(p))
+    documents = result.where(F.col("manifest").isNotNull()).select(
+        F.concat(F.lit('{"build_id":'), F.col("build_id").cast("string"),
+                 F.lit(',"packages":'), F.col("manifest"), F.lit("}")).alias("value"))
+    write_committed(documents, os.path.join(out_dir, "manifests"),
+                    lambda df, p: df.write.text(p))
+    write_committed(B.collect_logs(artifacts), os.path.join(out_dir, "logs"))
     return result

@@ -393,13 +393,13 @@ def select_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One JSON manifest per build, also written one document per build."""
+    """One JSON manifest per build, also written as one JSON Lines document
+    per build."""
     manifests = B.export_manifests(
         B.select_outputs(parse_headers(_t(spark, tables_dir).build_artifacts)))
     path = fresh_path(spark, "manifests")
-    (manifests.select("build_id", F.col("json").alias("value"))
-     .write.partitionBy("build_id").text(path))
-    return manifests
+    manifests.write.json(path)
+    return spark.read.schema("build_id long, json string").json(path)
 
 
 def collect_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
