@@ -33,7 +33,9 @@ def unreferenced_blobs(store: DataFrame, catalog: DataFrame, journal: DataFrame,
     refs = (catalog.select("sha1")
             .unionByName(journal.select("sha1"))
             .unionByName(added_tokens(change_lists).select(F.col("token").alias("sha1")))
-            .where(F.col("sha1").isNotNull()))
+            .where(F.col("sha1").isNotNull())
+            # combined map-side; the shuffle it needs is the one the anti join uses
+            .distinct())
     return (store.join(refs, "sha1", "left_anti")
             .select("sha1", "fullname", "size_bytes", "uploaded_at"))
 
