@@ -35,8 +35,13 @@ def _inputs(spark, cat, pubs):
     # made-up catalog, store and publishes: every hash names one stored package
     store = [(h, NAMES[i % len(NAMES)], NAMES[i % len(NAMES)].split("-1-1")[0], None, "1", "1",
               "x86_64", [], [], 1, None, T0) for i, h in enumerate(HASHES)]
-    catalog = [("t", repo, dbg, arch, "release", name, sha1, T0)
-               for repo, dbg, arch, name, sha1 in cat]
+    # rows equal in their key are copies: the first hash drawn for a key holds
+    # for every repeated row of it
+    first_hash = {}
+    for repo, dbg, arch, name, sha1 in cat:
+        first_hash.setdefault((repo, dbg, arch, name), sha1)
+    catalog = [("t", repo, dbg, arch, "release", name, first_hash[(repo, dbg, arch, name)], T0)
+               for repo, dbg, arch, name, _ in cat]
     requests, lists = [], []
     for i, (repo, split, adds, removes) in enumerate(pubs):
         pid = 100 + i
