@@ -338,31 +338,83 @@ def publish_report(gated: DataFrame, journal: DataFrame) -> DataFrame:
             .fillna(0, ["n_added", "n_replaced", "n_removed"]))
 
 
+def _shiftright(value: Column, bits: Column) -> Column:
+    return F.call_function("shiftright", value, bits)
+
+
+def dyadic_cover(lo: Column, hi: Column, levels: int) -> Column:
+    """The aligned intervals whose disjoint union is exactly ``[lo, hi]``.
+
+    An interval ``(level, idx)`` spans ``[idx * 2**level, (idx + 1) *
+    2**level - 1]``. At most two intervals per level are needed, so a range
+    of length ``n`` is covered by at most ``2 * log2(n)`` of them; ``levels``
+    must exceed ``log2`` of the longest range. An empty range (``lo > hi``)
+    gives an empty array.
+    """
+    def at(k):
+        left = -_shiftright(-lo, k)            # ceil(lo / 2**k)
+        right = _shiftright(hi + F.lit(1), k)  # floor((hi + 1) / 2**k)
+        open_ = left < right
+        return F.array(
+            F.when(open_ & (left.bitwiseAND(F.lit(1)) == 1),
+                   F.struct(k.alias("level"), left.alias("idx"))),
+            F.when(open_ & (right.bitwiseAND(F.lit(1)) == 1),
+                   F.struct(k.alias("level"), (right - F.lit(1)).alias("idx"))))
+    per_level = F.transform(F.sequence(F.lit(0), F.lit(levels)), at)
+    return F.filter(F.flatten(per_level), lambda c: c.isNotNull())
+
+
 def publish_batch_conflicts(requests: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """Publishes that share a target ``(tree, repo, channel)`` with another
-    publish requested within ``window_seconds`` (inclusive).
-
-    A band join: requests are bucketed by time, each joins its own and the
-    neighbouring buckets of the same target, then the exact distance is
-    checked. A busy target is spread over many buckets, and only pairs
-    closer than two windows are ever formed.
+    publish requested within ``window_seconds`` (inclusive), with the number
+    of such publishes and the smallest of their ids.
+
+    No pairs of publishes are ever formed, so a target with a burst of
+    publishes costs no more than a quiet one. The time line is cut into
+    aligned intervals of every power-of-two length; each publish counts into
+    the one interval per length that holds its instant, and these counts and
+    smallest ids are combined map-side. Each publish's window without its
+    own instant, ``[t - w, t - 1]`` and ``[t + 1, t + w]``, is the disjoint
+    union of at most ``4 * log2(w)`` such intervals, whose totals it looks
+    up. Publishes at exactly the same instant come from one aggregate per
+    target and instant.
     """
+    target = ["tree", "repo", "channel"]
     routed = route_channel(requests).select(
-        "publish_id", "tree", "repo", "channel",
-        F.unix_micros("requested_at").alias("t"))
+        "publish_id", *target, F.unix_micros("requested_at").alias("t"))
     width = window_seconds * 1_000_000
-    left = routed.withColumn("bucket", F.floor(F.col("t") / F.lit(width)))
-    right = (routed.withColumn("bucket", F.floor(F.col("t") / F.lit(width)))
-             .select(F.col("publish_id").alias("other_id"), "tree", "repo", "channel",
-                     F.col("t").alias("other_t"),
-                     F.explode(F.array(F.col("bucket") - 1, F.col("bucket"),
-                                       F.col("bucket") + 1)).alias("bucket")))
-    pairs = (left.join(right, ["tree", "repo", "channel", "bucket"])
-             .where((F.col("other_id") != F.col("publish_id"))
-                    & (F.abs(F.col("t") - F.col("other_t")) <= F.lit(width))))
-    return (pairs.groupBy("publish_id", "tree", "repo", "channel")
-            .agg(F.count(F.lit(1)).alias("n_conflicts"),
-                 F.min("other_id").alias("first_conflict_id")))
+    levels = max(width, 1).bit_length() + 1
+
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
+    points = (routed.select("publish_id", *target, "t", level)
+              .select("publish_id", *target, "level",
+                      _shiftright(F.col("t"), F.col("level")).alias("idx"))
+              .groupBy(*target, "level", "idx")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("publish_id").alias("min_id")))
+    before = dyadic_cover(F.col("t") - F.lit(width), F.col("t") - F.lit(1), levels)
+    after = dyadic_cover(F.col("t") + F.lit(1), F.col("t") + F.lit(width), levels)
+    probes = routed.select("publish_id", *target,
+                           F.inline(F.concat(before, after)))
+    around = (probes.join(points, [*target, "level", "idx"])
+              .groupBy("publish_id")
+              .agg(F.sum("n").alias("n_around"), F.min("min_id").alias("min_around")))
+
+    same = (routed.groupBy(*target, "t")
+            .agg(F.count(F.lit(1)).alias("n_same"), F.min("publish_id").alias("same_min")))
+    # the second smallest id at an instant, for the publish holding the smallest
+    same_second = (routed.join(same.where(F.col("n_same") >= 2), [*target, "t"])
+                   .where(F.col("publish_id") > F.col("same_min"))
+                   .groupBy(*target, "t").agg(F.min("publish_id").alias("same_second")))
+    other_same = F.when(F.col("publish_id") == F.col("same_min"), F.col("same_second")) \
+        .otherwise(F.col("same_min"))
+
+    n_conflicts = F.coalesce(F.col("n_around"), F.lit(0)) + F.col("n_same") - F.lit(1)
+    return (routed.join(same, [*target, "t"])
+            .join(same_second, [*target, "t"], "left")
+            .join(around, "publish_id", "left")
+            .select("publish_id", *target, n_conflicts.alias("n_conflicts"),
+                    F.least("min_around", other_same).alias("first_conflict_id"))
+            .where(F.col("n_conflicts") > 0))
 
 
 def publish_outcomes(index_results: DataFrame) -> DataFrame:
