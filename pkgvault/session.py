@@ -42,8 +42,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads the session's checkpoint directory; when none is set, creates a
-    private one and registers it, so that ``DataFrame.checkpoint`` works too.
+    Reads the session's checkpoint directory. When none is set, a local
+    session (a test, a laptop) gets a private folder of its own; any other
+    session must name shared storage, since a folder on one machine is
+    unreachable from the other executors and lost with that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage "
+                             "(for example a distributed file system path)")
         configured = tempfile.mkdtemp(prefix="pkgvault-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
