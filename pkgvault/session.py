@@ -15,13 +15,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings a session should carry for these jobs: UTC timestamps, adaptive
-#: execution (coalescing, skew-join splitting, runtime broadcast decisions).
+#: execution (coalescing, skew-join splitting, runtime broadcast decisions),
+#: and streaming state kept in RocksDB rather than on the JVM heap, since the
+#: de-duplication state of the change-list streams grows with every file seen.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
