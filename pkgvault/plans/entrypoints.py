@@ -57,7 +57,7 @@ def publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFram
     index_dir = os.path.join(out_dir, "index")
     index_path = write_committed(index, index_dir,
                                  lambda df, p: df.write.partitionBy("arch", "channel").parquet(p))
-    index = spark.read.parquet(index_path).select(*X.INDEX_COLUMNS)
+    index = spark.read.schema(schemas.INDEX).parquet(index_path).select(*X.INDEX_COLUMNS)
 
     report = P.publish_report(gated, journal)
     return {"report": report, "catalog": new_catalog, "journal": journal,

@@ -79,6 +79,8 @@ JOURNAL = _struct(("publish_id", L), ("action", S), *_key_fields(), ("fullname",
                   ("sha1", S))
 HEADER = _struct(("name", S), ("epoch", S), ("version", S), ("release", S),
                  ("provides", STRINGS), ("requires", STRINGS))
+#: A package index row: its catalog row followed by the header fields.
+INDEX = StructType(CATALOG.fields + HEADER.fields)
 SOURCE_REFS = _struct(("build_id", L), ("path", S), ("sha1", S), ("error", S))
 TOKENS = _struct(("publish_id", L), ("arch", S), ("op", S), ("pos", I), ("token", S),
                  ("valid", B))
