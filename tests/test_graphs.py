@@ -53,3 +53,33 @@ def test_cycle_components_and_levels(spark):
     assert cycles == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3)}
     levels = {r.fullname: r.level for r in D.install_levels(index).collect()}
     assert levels == {"a": 0, "b": 0, "c": 0, "d": 1, "e": 2, "f": 0, "g": 1}
+
+
+def _cycle_rows(df):
+    return {(r.tree, r.repo, r.arch, r.channel, r.fullname, r.cycle_id, r.size)
+            for r in df.collect()}
+
+
+def test_trimmed_cycles_equal_cycles_of_whole_closure(spark):
+    # made-up packages: two cycles p<->q and x->y->z->x joined by the bridge
+    # q -> m -> x, a chain h -> i -> p into the first cycle, tails z -> t1 and
+    # a self-requirement on s (no edge, a package never needs itself)
+    rows = [("p", ["P"], ["Q"]), ("q", ["Q"], ["P", "M"]), ("m", ["M"], ["X"]),
+            ("x", ["X"], ["Y"]), ("y", ["Y"], ["Z"]), ("z", ["Z"], ["X", "T1"]),
+            ("t1", ["T1"], []), ("h", ["H"], ["I"]), ("i", ["I"], ["P"]),
+            ("s", ["S"], ["S"])]
+    edges = D.dependency_edges(_index(spark, rows))
+    core = {(r.src, r.dst) for r in D.cycle_core(edges).collect()}
+    assert core == {("p", "q"), ("q", "p"), ("q", "m"), ("m", "x"), ("x", "y"),
+                    ("y", "z"), ("z", "x")}
+    trimmed = _cycle_rows(D.find_cycles(edges))
+    assert trimmed == _cycle_rows(D.dependency_cycles(D.dependency_closure(None, edges)))
+    assert {(r[4], r[5], r[6]) for r in trimmed} == {
+        ("p", "p", 2), ("q", "p", 2), ("x", "x", 3), ("y", "x", 3), ("z", "x", 3)}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_trimmed_cycles_on_tables(spark, folder):
+    edges = D.dependency_edges(jobs.build_index_rows(spark, tables_dir(folder)))
+    assert _cycle_rows(D.find_cycles(edges)) == _cycle_rows(
+        D.dependency_cycles(D.dependency_closure(None, edges)))
