@@ -31,15 +31,13 @@ def _catalog_reader(spark: SparkSession, paths: list[str]) -> DataFrame:
     return read_catalog(spark, paths[0])
 
 
-def publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFrame,
-                store: DataFrame, catalog: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Route and gate every request, apply the admitted ones, journal them,
-    re-index the touched partitions and report each publish.
-
-    Writes ``catalog`` (partitioned by architecture and channel),
-    ``journal`` and ``index`` under ``out_dir`` and returns them with the
-    per-publish ``report`` and the ``touched`` partitions.
-    """
+def apply_and_store(spark: SparkSession, requests: DataFrame, change_lists: DataFrame,
+                    store: DataFrame, catalog: DataFrame,
+                    out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Gate every request and apply the admitted ones; write the journal and
+    the new catalog (partitioned by architecture and channel) under
+    ``out_dir`` and return ``(gated, new_catalog, journal)`` read back from
+    what was written."""
     gated = P.admit_publishes(requests, change_lists, store)
     new_catalog, journal = P.apply_changes(catalog, gated, change_lists, store)
 
@@ -50,6 +48,20 @@ def publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFram
     catalog_dir = os.path.join(out_dir, "catalog")
     write_committed(new_catalog, catalog_dir, _catalog_writer)
     new_catalog = read_committed(spark, catalog_dir, schemas.CATALOG, _catalog_reader)
+    return gated, new_catalog, journal
+
+
+def publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFrame,
+                store: DataFrame, catalog: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Route and gate every request, apply the admitted ones, journal them,
+    re-index the touched partitions and report each publish.
+
+    Writes ``catalog`` (partitioned by architecture and channel),
+    ``journal`` and ``index`` under ``out_dir`` and returns them with the
+    per-publish ``report`` and the ``touched`` partitions.
+    """
+    gated, new_catalog, journal = apply_and_store(spark, requests, change_lists, store,
+                                                  catalog, out_dir)
 
     touched = P.touched_partitions(gated, change_lists, catalog)
     old_index = X.build_index_rows(catalog, store)

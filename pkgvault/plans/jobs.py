@@ -94,9 +94,9 @@ def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     together with its journal."""
     t = _t(spark, tables_dir)
     out = fresh_path(spark, "apply_changes")
-    result = E.publish_run(spark, t.publish_requests, t.change_lists, t.blob_store,
-                           t.repo_catalog, out)
-    return result["catalog"]
+    _, new_catalog, _ = E.apply_and_store(spark, t.publish_requests, t.change_lists,
+                                          t.blob_store, t.repo_catalog, out)
+    return new_catalog
 
 
 def apply_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
