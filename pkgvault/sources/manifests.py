@@ -6,13 +6,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-import yaml
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgvault import schemas
 from pkgvault.session import ship_package
 
+try:
+    import yaml
+except ImportError:  # the rest of the library works without a YAML parser
+    yaml = None
+
 #: File name of a project's source manifest.
 MANIFEST_PATH = ".sources.yml"
 #: Top-level key that holds the file name -> hash mapping.
@@ -28,6 +32,8 @@ def parse_manifest_text(text: str | None) -> list[tuple[str | None, str | None,
     """
     if text is None or not text.strip():
         return []
+    if yaml is None:
+        raise RuntimeError("parsing source manifests needs the PyYAML package")
     try:
         doc = yaml.load(text, Loader=yaml.BaseLoader)
     except yaml.YAMLError as exc:
