@@ -326,6 +326,30 @@ def container_view(gated: DataFrame, change_lists: DataFrame,
                            url.alias("url"))
 
 
+def publish_size_delta(journal: DataFrame, store: DataFrame) -> DataFrame:
+    """Per publish and partition: files added, replaced and removed, the
+    bytes the new content adds, the bytes of the old content it drops
+    (replaced or removed) and the net change, from the journal of
+    :func:`apply_changes` and the store's sizes.
+
+    A hash the store does not know adds no bytes and is counted in
+    ``n_unsized``. One aggregation per ``(publish, partition)``, combined
+    map-side; the store join is on the hash.
+    """
+    sized = journal.join(store.select("sha1", "size_bytes"), "sha1", "left")
+    added = F.col("action") == ADDED
+    dropped = F.col("action").isin(REPLACED, REMOVED)
+    size = F.coalesce(F.col("size_bytes"), F.lit(0))
+    return (sized.groupBy("publish_id", *PARTITION_KEY)
+            .agg(F.count_if(added).alias("n_added"),
+                 F.count_if(F.col("action") == REPLACED).alias("n_replaced"),
+                 F.count_if(F.col("action") == REMOVED).alias("n_removed"),
+                 F.sum(F.when(added, size).otherwise(0)).cast("long").alias("bytes_added"),
+                 F.sum(F.when(dropped, size).otherwise(0)).cast("long").alias("bytes_dropped"),
+                 F.count_if(F.col("size_bytes").isNull()).alias("n_unsized"))
+            .withColumn("net_bytes", F.col("bytes_added") - F.col("bytes_dropped")))
+
+
 def publish_report(gated: DataFrame, journal: DataFrame) -> DataFrame:
     """Per publish: verdict, missing tokens and the added, replaced and
     removed counts of its journal (zero for rejected publishes)."""

@@ -112,6 +112,14 @@ def catalog_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_packages")))
 
 
+def publish_size_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes each admitted publish adds to and drops from each
+    partition, for mirror capacity planning before the batch runs."""
+    t = _t(spark, tables_dir)
+    _, journal = _applied(t)
+    return P.publish_size_delta(journal, t.blob_store)
+
+
 def touched_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partitions each admitted publish must re-index, and how."""
     t = _t(spark, tables_dir)
