@@ -163,6 +163,27 @@ def journal_monthly_activity(journal: DataFrame) -> DataFrame:
                  F.count_distinct("publish_id").alias("n_publishes")))
 
 
+def repo_growth_monthly(journal: DataFrame, store: DataFrame) -> DataFrame:
+    """Per repository ``(tree, repo)`` and UTC month of the journal: files
+    added and dropped (replaced or removed) and their bytes, sized through
+    the store, with the net change; hashes the store does not size count in
+    ``n_unsized``. Distinct journal rows; one aggregation combined map-side
+    after a join on the hash."""
+    rows = (journal.distinct()
+            .withColumn("month", utc_month_start("logged_at"))
+            .join(store.select("sha1", "size_bytes"), "sha1", "left"))
+    added = F.col("action") == "added"
+    dropped = F.col("action").isin("replaced", "removed")
+    size = F.coalesce(F.col("size_bytes"), F.lit(0))
+    return (rows.groupBy("tree", "repo", "month")
+            .agg(F.count_if(added).alias("n_added"),
+                 F.count_if(dropped).alias("n_dropped"),
+                 F.sum(F.when(added, size).otherwise(0)).cast("long").alias("bytes_added"),
+                 F.sum(F.when(dropped, size).otherwise(0)).cast("long").alias("bytes_dropped"),
+                 F.count_if(F.col("size_bytes").isNull()).alias("n_unsized"))
+            .withColumn("net_bytes", F.col("bytes_added") - F.col("bytes_dropped")))
+
+
 def store_lookup_status(responses: DataFrame) -> DataFrame:
     """Latest known store state per hash, with lookup and failure counts.
 

@@ -266,6 +266,12 @@ def journal_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.journal_monthly_activity(_t(spark, tables_dir).publish_journal)
 
 
+def repo_growth_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly files and bytes each repository gained and dropped."""
+    t = _t(spark, tables_dir)
+    return A.repo_growth_monthly(t.publish_journal, t.blob_store)
+
+
 def credential_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs with credentials per source and host."""
     t = _t(spark, tables_dir)
