@@ -30,6 +30,9 @@ DEBUG_MARKER = "debuginfo"
 ADMITTED, MIRROR_BUSY, MISSING_ARTIFACTS = "admitted", "mirror_busy", "missing_artifacts"
 #: Journal actions.
 ADDED, REPLACED, REMOVED = "added", "replaced", "removed"
+#: Consecutive publishes per ordering bucket when sequencing the events of
+#: one catalog key: the most rows a window over one key ever holds.
+ORDER_BUCKET = 4096
 
 
 def distinct_catalog(catalog: DataFrame) -> DataFrame:
@@ -204,33 +207,75 @@ def _events(gated: DataFrame, change_lists: DataFrame, store: DataFrame) -> Data
                  F.max_by("new_sha1", "adds").alias("new_sha1")))
 
 
-def _sequenced(catalog: DataFrame, events: DataFrame) -> DataFrame:
+def publish_order(gated: DataFrame) -> DataFrame:
+    """``publish_id, rank``: the 0-based position of each admitted publish in
+    apply order (``requested_at``, then ``publish_id``), without gaps.
+
+    A distributed sort in which every sorted partition numbers its own rows;
+    the partitions' row counts, one row per partition, give the offsets, so
+    the only single-task step and the only broadcast are bounded by the
+    number of partitions.
+    """
+    pubs = admitted_only(gated).select("publish_id", "requested_at")
+    tagged = cut_lineage(pubs.orderBy("requested_at", "publish_id")
+                         .select("publish_id", F.spark_partition_id().alias("part"),
+                                 F.monotonically_increasing_id().alias("mono")))
+    counts = tagged.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0))
+                            .alias("offset"))
+    # monotonically_increasing_id is the partition index in the upper bits
+    # and the row's number within its partition in the lower 33
+    row_in_part = F.col("mono") - F.shiftleft(F.col("part").cast("long"), 33)
+    return (tagged.join(F.broadcast(offsets), "part")
+            .select("publish_id", (F.col("offset") + row_in_part).alias("rank")))
+
+
+def _sequenced(catalog: DataFrame, events: DataFrame, order: DataFrame,
+               bucket_size: int = ORDER_BUCKET) -> DataFrame:
     """Events with the key's state before and after each, in apply order.
 
-    The catalog rows of touched keys enter as a first pseudo-event (no
-    publish), so ``before`` of the first real event is the live row.
+    The catalog rows of touched keys enter as a first pseudo-event (rank
+    -1), so ``before`` of the first real event is the live row. Events of a
+    key are ordered in buckets of ``bucket_size`` consecutive publishes: a
+    window per key and bucket finds each event's predecessor inside the
+    bucket, and a second window over one summary row per key and bucket
+    carries the state across bucket boundaries. No window ever holds more
+    than ``bucket_size`` events, however many publishes touch one key.
     """
     touched = events.select(*CATALOG_KEY).distinct()
     base = (distinct_catalog(catalog).join(touched, CATALOG_KEY, "left_semi")
             .select(F.lit(None).cast("long").alias("publish_id"),
-                    F.lit(None).cast("timestamp").alias("requested_at"),
+                    F.lit(-1).cast("long").alias("rank"),
                     *CATALOG_KEY,
                     F.lit(False).alias("removes"), F.lit(True).alias("adds"),
                     F.col("sha1").alias("new_sha1")))
+    ranked = events.join(order, "publish_id").select(*base.columns)
     # state after an event: present with new_sha1 if it adds, absent if it
     # only removes
     after = F.struct(F.col("adds").alias("present"),
                      F.when(F.col("adds"), F.col("new_sha1")).alias("sha1"))
-    order = Window.partitionBy(*CATALOG_KEY).orderBy(
-        F.col("requested_at").asc_nulls_first(), F.col("publish_id").asc_nulls_first())
-    return (base.unionByName(events.select(*base.columns))
+    rows = (base.unionByName(ranked)
             .withColumn("after", after)
-            .withColumn("before", F.lag("after").over(order))
-            .withColumn("is_last", F.lead(F.lit(1)).over(order).isNull()))
+            .withColumn("bucket", F.floor(F.col("rank") / F.lit(bucket_size))))
+    in_bucket = Window.partitionBy(*CATALOG_KEY, "bucket").orderBy("rank")
+    rows = (rows.withColumn("prev", F.lag("after").over(in_bucket))
+            .withColumn("last_in_bucket", F.lead(F.lit(1)).over(in_bucket).isNull()))
+    across = Window.partitionBy(*CATALOG_KEY).orderBy("bucket")
+    # a bucket's end state is its last row's, already marked by the window
+    ends = (rows.where(F.col("last_in_bucket"))
+            .select(*CATALOG_KEY, "bucket",
+                    F.lag("after").over(across).alias("carried"),
+                    F.lead(F.lit(1)).over(across).isNull().alias("last_bucket")))
+    return (rows.join(ends, [*CATALOG_KEY, "bucket"])
+            .withColumn("before", F.coalesce("prev", "carried"))
+            .withColumn("is_last", F.col("last_in_bucket") & F.col("last_bucket"))
+            .drop("prev", "carried", "last_in_bucket", "last_bucket", "bucket"))
 
 
 def apply_changes(catalog: DataFrame, gated: DataFrame, change_lists: DataFrame,
-                  store: DataFrame) -> tuple[DataFrame, DataFrame]:
+                  store: DataFrame,
+                  bucket_size: int = ORDER_BUCKET) -> tuple[DataFrame, DataFrame]:
     """Apply every admitted publish: removals, then overwriting additions.
 
     Returns ``(new_catalog, journal)``. The journal holds, per publish and
@@ -240,7 +285,8 @@ def apply_changes(catalog: DataFrame, gated: DataFrame, change_lists: DataFrame,
     """
     # the per-key event table is small (it grows with the change lists, not
     # the catalog) and feeds both outputs: materialise it once
-    seq = cut_lineage(_sequenced(catalog, _events(gated, change_lists, store)))
+    seq = cut_lineage(_sequenced(catalog, _events(gated, change_lists, store),
+                                 publish_order(gated), bucket_size))
 
     final = (seq.where(F.col("is_last") & F.col("after.present"))
              .select(*CATALOG_KEY, F.col("after.sha1").alias("sha1")))

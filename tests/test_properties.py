@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -108,3 +109,43 @@ def test_no_cartesian_or_row_python(spark):
         plan = getattr(jobs, name)(spark, where)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
         assert "BatchEvalPython" not in plan, name
+
+
+def _journal_set(df):
+    return {tuple(r) for r in df.select("publish_id", "action", *schemas.CATALOG_COLUMNS).collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_small_order_buckets_give_same_result(spark, folder):
+    # with one, two or three publishes per bucket nearly every predecessor
+    # comes from the state carried across buckets
+    t = jobs._t(spark, tables_dir(folder))
+    gated = P.admit_publishes(t.publish_requests, t.change_lists, t.blob_store)
+    whole, whole_journal = P.apply_changes(t.repo_catalog, gated, t.change_lists, t.blob_store)
+    expected, expected_journal = _set(whole), _journal_set(whole_journal)
+    for size in (1, 2, 3):
+        cat, journal = P.apply_changes(t.repo_catalog, gated, t.change_lists, t.blob_store,
+                                       bucket_size=size)
+        assert _set(cat) == expected, size
+        assert _journal_set(journal) == expected_journal, size
+
+
+def test_publish_order_is_dense_and_ordered(spark):
+    where = tables_dir("sf0.01")
+    t = jobs._t(spark, where)
+    gated = P.admit_publishes(t.publish_requests, t.change_lists, t.blob_store)
+    ranks = {r.publish_id: r.rank for r in P.publish_order(gated).collect()}
+    admitted = sorted((r.requested_at, r.publish_id)
+                      for r in gated.where(F.col("verdict") == P.ADMITTED).collect())
+    assert ranks == {pid: i for i, (_, pid) in enumerate(admitted)}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(cat=catalog_rows, pubs=st.lists(publish, min_size=2, max_size=4))
+def test_one_publish_per_bucket_on_generated_batches(spark, cat, pubs):
+    catalog, store, requests, lists = _inputs(spark, cat, pubs)
+    gated = P.admit_publishes(requests, lists, store)
+    whole, whole_journal = P.apply_changes(catalog, gated, lists, store)
+    split, split_journal = P.apply_changes(catalog, gated, lists, store, bucket_size=1)
+    assert _set(split) == _set(whole)
+    assert _journal_set(split_journal) == _journal_set(whole_journal)
