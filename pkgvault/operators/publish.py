@@ -207,6 +207,39 @@ def _events(gated: DataFrame, change_lists: DataFrame, store: DataFrame) -> Data
                  F.max_by("new_sha1", "adds").alias("new_sha1")))
 
 
+def _base_rows(catalog: DataFrame, events: DataFrame) -> DataFrame:
+    """The live catalog rows of the keys the events touch, as a first
+    pseudo-event (no publish) of each key."""
+    touched = events.select(*CATALOG_KEY).distinct()
+    return (distinct_catalog(catalog).join(touched, CATALOG_KEY, "left_semi")
+            .select(F.lit(None).cast("long").alias("publish_id"),
+                    F.lit(None).cast("timestamp").alias("requested_at"),
+                    F.lit(-1).cast("long").alias("rank"),
+                    *CATALOG_KEY,
+                    F.lit(False).alias("removes"), F.lit(True).alias("adds"),
+                    F.col("sha1").alias("new_sha1")))
+
+
+def _after() -> Column:
+    """State after an event: present with ``new_sha1`` if it adds, absent if
+    it only removes."""
+    return F.struct(F.col("adds").alias("present"),
+                    F.when(F.col("adds"), F.col("new_sha1")).alias("sha1"))
+
+
+def _sequenced_by_key(catalog: DataFrame, events: DataFrame) -> DataFrame:
+    """Events with the key's state before and after each, in apply order,
+    from one window per key: for batches in which no key has more events
+    than a bucket holds."""
+    base = _base_rows(catalog, events).drop("rank")
+    order = Window.partitionBy(*CATALOG_KEY).orderBy(
+        F.col("requested_at").asc_nulls_first(), F.col("publish_id").asc_nulls_first())
+    return (base.unionByName(events.select(*base.columns))
+            .withColumn("after", _after())
+            .withColumn("before", F.lag("after").over(order))
+            .withColumn("is_last", F.lead(F.lit(1)).over(order).isNull()))
+
+
 def publish_order(gated: DataFrame) -> DataFrame:
     """``publish_id, rank``: the 0-based position of each admitted publish in
     apply order (``requested_at``, then ``publish_id``), without gaps.
@@ -231,32 +264,22 @@ def publish_order(gated: DataFrame) -> DataFrame:
             .select("publish_id", (F.col("offset") + row_in_part).alias("rank")))
 
 
-def _sequenced(catalog: DataFrame, events: DataFrame, order: DataFrame,
-               bucket_size: int = ORDER_BUCKET) -> DataFrame:
+def _sequenced_in_buckets(catalog: DataFrame, events: DataFrame, order: DataFrame,
+                          bucket_size: int = ORDER_BUCKET) -> DataFrame:
     """Events with the key's state before and after each, in apply order.
 
     The catalog rows of touched keys enter as a first pseudo-event (rank
     -1), so ``before`` of the first real event is the live row. Events of a
     key are ordered in buckets of ``bucket_size`` consecutive publishes: a
     window per key and bucket finds each event's predecessor inside the
-    bucket, and a second window over one summary row per key and bucket
-    carries the state across bucket boundaries. No window ever holds more
-    than ``bucket_size`` events, however many publishes touch one key.
+    bucket, and a second window over one row per key and bucket carries the
+    state across bucket boundaries. No window ever holds more than
+    ``bucket_size`` events, however many publishes touch one key.
     """
-    touched = events.select(*CATALOG_KEY).distinct()
-    base = (distinct_catalog(catalog).join(touched, CATALOG_KEY, "left_semi")
-            .select(F.lit(None).cast("long").alias("publish_id"),
-                    F.lit(-1).cast("long").alias("rank"),
-                    *CATALOG_KEY,
-                    F.lit(False).alias("removes"), F.lit(True).alias("adds"),
-                    F.col("sha1").alias("new_sha1")))
+    base = _base_rows(catalog, events).drop("requested_at")
     ranked = events.join(order, "publish_id").select(*base.columns)
-    # state after an event: present with new_sha1 if it adds, absent if it
-    # only removes
-    after = F.struct(F.col("adds").alias("present"),
-                     F.when(F.col("adds"), F.col("new_sha1")).alias("sha1"))
     rows = (base.unionByName(ranked)
-            .withColumn("after", after)
+            .withColumn("after", _after())
             .withColumn("bucket", F.floor(F.col("rank") / F.lit(bucket_size))))
     in_bucket = Window.partitionBy(*CATALOG_KEY, "bucket").orderBy("rank")
     rows = (rows.withColumn("prev", F.lag("after").over(in_bucket))
@@ -273,6 +296,22 @@ def _sequenced(catalog: DataFrame, events: DataFrame, order: DataFrame,
             .drop("prev", "carried", "last_in_bucket", "last_bucket", "bucket"))
 
 
+def _sequenced(catalog: DataFrame, gated: DataFrame, events: DataFrame,
+               bucket_size: int) -> DataFrame:
+    """Events with the key's state before and after each, in apply order.
+
+    One window per key when no key has a bucket's worth of events (it then
+    holds at most ``bucket_size`` rows); otherwise the bucketed form over
+    the distributed publish order. ``events`` should be materialised: it is
+    read once to find the busiest key and again to sequence.
+    """
+    busiest = (events.groupBy(*CATALOG_KEY).agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.max("n")).first()[0] or 0)
+    if busiest < bucket_size:
+        return _sequenced_by_key(catalog, events)
+    return _sequenced_in_buckets(catalog, events, publish_order(gated), bucket_size)
+
+
 def apply_changes(catalog: DataFrame, gated: DataFrame, change_lists: DataFrame,
                   store: DataFrame,
                   bucket_size: int = ORDER_BUCKET) -> tuple[DataFrame, DataFrame]:
@@ -283,10 +322,10 @@ def apply_changes(catalog: DataFrame, gated: DataFrame, change_lists: DataFrame,
     ``replaced`` (old sha1) for a live row overwritten, and ``added`` (new
     sha1) for every addition.
     """
-    # the per-key event table is small (it grows with the change lists, not
-    # the catalog) and feeds both outputs: materialise it once
-    seq = cut_lineage(_sequenced(catalog, _events(gated, change_lists, store),
-                                 publish_order(gated), bucket_size))
+    # the event table grows with the change lists, not the catalog; it is
+    # read twice while sequencing, and the sequence feeds both outputs
+    events = cut_lineage(_events(gated, change_lists, store))
+    seq = cut_lineage(_sequenced(catalog, gated, events, bucket_size))
 
     final = (seq.where(F.col("is_last") & F.col("after.present"))
              .select(*CATALOG_KEY, F.col("after.sha1").alias("sha1")))
