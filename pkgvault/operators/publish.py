@@ -229,8 +229,8 @@ def _after() -> Column:
 
 def _sequenced_by_key(catalog: DataFrame, events: DataFrame) -> DataFrame:
     """Events with the key's state before and after each, in apply order,
-    from one window per key: for batches in which no key has more events
-    than a bucket holds."""
+    from one window per key: for batches in which every key has fewer
+    events than a bucket holds."""
     base = _base_rows(catalog, events).drop("rank")
     order = Window.partitionBy(*CATALOG_KEY).orderBy(
         F.col("requested_at").asc_nulls_first(), F.col("publish_id").asc_nulls_first())
