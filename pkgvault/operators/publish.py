@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pkgvault.functions import arch_rank, channel_rank, flag, is_package_file, list_tokens
 from pkgvault.schemas import ARCHES, CATALOG_COLUMNS, CATALOG_KEY, PARTITION_KEY
+from pkgvault.operators.sketches import QUANTILE_ACCURACY
 from pkgvault.session import cut_lineage
 from pkgvault.sources.change_lists import added_tokens, distinct_lists, removed_tokens
 
@@ -435,6 +436,34 @@ def publish_size_delta(journal: DataFrame, store: DataFrame) -> DataFrame:
             .withColumn("net_bytes", F.col("bytes_added") - F.col("bytes_dropped")))
 
 
+def publish_cost_outliers(pending: DataFrame, history: DataFrame, store: DataFrame,
+                          quantile: float = 0.99, min_history: int = 5) -> DataFrame:
+    """Pending publishes whose net byte change in a repository is larger (in
+    either direction) than the repository's usual, for review before they run.
+
+    ``pending`` holds :func:`publish_size_delta` rows of the batch;
+    ``history`` is the publish journal. Each past publish's net change per
+    ``(tree, repo)`` comes from its journal rows and the store's sizes; a
+    repository with at least ``min_history`` past publishes gets the median
+    and the ``quantile`` of their absolute net change from mergeable
+    quantile summaries (no group is gathered into one task), and a pending
+    publish is reported when its absolute net change exceeds that quantile.
+    """
+    net = ["publish_id", "tree", "repo"]
+    now = pending.groupBy(*net).agg(F.sum("net_bytes").alias("net_bytes"))
+    past = (publish_size_delta(history.distinct(), store)
+            .groupBy(*net).agg(F.sum("net_bytes").alias("net_bytes")))
+    q = F.percentile_approx(F.abs("net_bytes"), [0.5, quantile], QUANTILE_ACCURACY)
+    usual = (past.groupBy("tree", "repo")
+             .agg(F.count(F.lit(1)).alias("n_history"), q.alias("q"))
+             .where(F.col("n_history") >= min_history)
+             .select("tree", "repo", "n_history", F.col("q")[0].alias("usual_bytes"),
+                     F.col("q")[1].alias("high_bytes")))
+    return (now.join(usual, ["tree", "repo"])
+            .where(F.abs("net_bytes") > F.col("high_bytes"))
+            .select(*net, "net_bytes", "n_history", "usual_bytes", "high_bytes"))
+
+
 def publish_report(gated: DataFrame, journal: DataFrame) -> DataFrame:
     """Per publish: verdict, missing tokens and the added, replaced and
     removed counts of its journal (zero for rejected publishes)."""

@@ -120,6 +120,15 @@ def publish_size_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.publish_size_delta(journal, t.blob_store)
 
 
+def publish_cost_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending publishes that change a repository by more bytes than its
+    past publishes usually do."""
+    t = _t(spark, tables_dir)
+    _, journal = _applied(t)
+    return P.publish_cost_outliers(P.publish_size_delta(journal, t.blob_store),
+                                   t.publish_journal, t.blob_store)
+
+
 def touched_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partitions each admitted publish must re-index, and how."""
     t = _t(spark, tables_dir)
