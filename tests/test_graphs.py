@@ -83,3 +83,10 @@ def test_trimmed_cycles_on_tables(spark, folder):
     edges = D.dependency_edges(jobs.build_index_rows(spark, tables_dir(folder)))
     assert _cycle_rows(D.find_cycles(edges)) == _cycle_rows(
         D.dependency_cycles(D.dependency_closure(None, edges)))
+
+
+def test_closure_leaves_no_table_behind(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    rows = D.dependency_closure(jobs.build_index_rows(spark, tables_dir("sf0.001"))).collect()
+    after = {t.name for t in spark.catalog.listTables()}
+    assert rows and after == before
