@@ -80,17 +80,19 @@ def cut_lineage(df):
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers.
+    """Make this package importable in Python workers of a local session.
 
     Operators that run Python code in tasks (header and manifest parsers)
-    call this once per Spark context: the package is zipped and added with
-    ``addPyFile``, which is a no-op cost on clusters where it is installed.
+    call this once per Spark context. In a local session the package is
+    zipped and added with ``addPyFile``. A cluster deploys it the usual way
+    (``spark-submit --py-files`` or installed on the executors), so nothing
+    is written to a machine-local folder there.
     """
     import importlib
     import zipfile
 
     sc = spark.sparkContext
-    if getattr(sc, "_pkgvault_shipped", False):
+    if getattr(sc, "_pkgvault_shipped", False) or not sc.master.startswith("local"):
         return
     pkg = importlib.import_module(__name__.split(".")[0])
     pkg_dir = os.path.dirname(os.path.abspath(pkg.__file__))
