@@ -149,3 +149,22 @@ def test_one_publish_per_bucket_on_generated_batches(spark, cat, pubs):
     split, split_journal = P.apply_changes(catalog, gated, lists, store, bucket_size=1)
     assert _set(split) == _set(whole)
     assert _journal_set(split_journal) == _journal_set(whole_journal)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(cat=catalog_rows, pubs=st.lists(publish, min_size=1, max_size=4),
+       locked=st.lists(st.booleans(), min_size=4, max_size=4))
+def test_rejected_publishes_change_nothing(spark, cat, pubs, locked):
+    catalog, store, requests, lists = _inputs(spark, cat, pubs)
+    lock = F.col("publish_id").isin([100 + i for i, on in enumerate(locked) if on])
+    requests = requests.withColumn("mirror_locked", lock)
+    gated = P.admit_publishes(requests, lists, store)
+    whole, whole_journal = P.apply_changes(catalog, gated, lists, store)
+
+    kept = gated.where(F.col("verdict") == P.ADMITTED).select("publish_id")
+    requests_kept = requests.join(kept, "publish_id", "left_semi")
+    lists_kept = lists.join(kept, "publish_id", "left_semi")
+    gated_kept = P.admit_publishes(requests_kept, lists_kept, store)
+    alone, alone_journal = P.apply_changes(catalog, gated_kept, lists_kept, store)
+    assert _set(alone) == _set(whole)
+    assert _journal_set(alone_journal) == _journal_set(whole_journal)
