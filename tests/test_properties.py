@@ -168,3 +168,13 @@ def test_rejected_publishes_change_nothing(spark, cat, pubs, locked):
     alone, alone_journal = P.apply_changes(catalog, gated_kept, lists_kept, store)
     assert _set(alone) == _set(whole)
     assert _journal_set(alone_journal) == _journal_set(whole_journal)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(cat=catalog_rows, pubs=st.lists(publish, min_size=1, max_size=3))
+def test_applying_twice_gives_the_catalog_of_once(spark, cat, pubs):
+    catalog, store, requests, lists = _inputs(spark, cat, pubs)
+    gated = P.admit_publishes(requests, lists, store)
+    once, _ = P.apply_changes(catalog, gated, lists, store)
+    twice, _ = P.apply_changes(once, gated, lists, store)
+    assert _set(twice) == _set(once)
