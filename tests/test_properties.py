@@ -105,7 +105,9 @@ def test_no_payload_in_shuffles(spark):
 def test_no_cartesian_or_row_python(spark):
     where = tables_dir("sf0.001")
     for name in ["apply_journal", "refresh_index", "publish_batch_conflicts", "visible_packages",
-                 "approx_repo_similarity", "testing_overlap", "removal_impact"]:
+                 "approx_repo_similarity", "testing_overlap", "removal_impact",
+                 "publish_size_delta", "repo_growth_monthly", "publish_cost_outliers",
+                 "dependency_cycles", "install_levels"]:
         plan = getattr(jobs, name)(spark, where)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
         assert "BatchEvalPython" not in plan, name
