@@ -118,7 +118,7 @@ class LanguageModel:
         sizes = np.array([len(s) for s in split])
         chains = -(-sizes // CHAIN)
         shares = np.zeros((len(texts), len(self.languages)))
-        if not chains.sum():
+        if not chains.sum() or not self.languages:
             return shares
         # Each text fills whole chains; its last one may end early.
         starts = (np.cumsum(chains) - chains) * CHAIN
