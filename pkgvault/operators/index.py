@@ -3,7 +3,9 @@ fields, its comparable summary, and its incremental refresh."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pkgvault.functions import index_term, is_package_file
@@ -120,12 +122,40 @@ def resign_worklist(catalog: DataFrame, pairs: DataFrame | None = None) -> DataF
     return rows.select(*CATALOG_COLUMNS)
 
 
-def index_for_keys(index_rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Index rows of the partitions listed in ``keys``."""
-    return index_rows.join(keys.select(*PARTITION_KEY).distinct(), PARTITION_KEY,
-                           "left_semi")
+def resign_backlog(catalog: DataFrame, pairs: DataFrame | None = None,
+                   as_of: dt.datetime | None = None) -> DataFrame:
+    """Packages due for re-signing with their age in whole days at ``as_of``
+    (default: the latest listing) and their ``position`` in the backlog of
+    their tree, repository and channel, the oldest first.
+
+    Packages listed at the same instant share a position. Positions come from
+    counts per instant, so one repository's packages need not fit in one task.
+    """
+    latest = F.lit(as_of) if as_of else catalog.select(F.max("listed_at")).scalar()
+    listed = catalog.groupBy(*CATALOG_COLUMNS).agg(F.min("listed_at").alias("listed_at"))
+    due = (resign_worklist(catalog, pairs).join(listed, CATALOG_COLUMNS)
+           .withColumn("as_of", latest).where(F.col("listed_at") <= F.col("as_of")))
+    queue = ["tree", "repo", "channel"]
+    earlier = Window.partitionBy(*queue).orderBy("listed_at").rowsBetween(Window.unboundedPreceding, -1)
+    places = (due.groupBy(*queue, "listed_at").agg(F.count(F.lit(1)).alias("n"))
+              .select(*queue, "listed_at", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1)
+                      .alias("position")))
+    age = F.floor((F.unix_micros("as_of") - F.unix_micros("listed_at")) / F.lit(86_400_000_000))
+    return due.join(places, [*queue, "listed_at"]).select(
+        *CATALOG_COLUMNS, "listed_at", age.cast("long").alias("age_days"), "position")
+
+
+def index_drift(stored: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:
+    """Partitions whose stored index differs from a full rebuild of the catalog,
+    with package count and checksum of both; a side without rows has zeros."""
+    was = summarize_index(stored).withColumnsRenamed(
+        {"n_packages": "stored_packages", "checksum": "stored_checksum"})
+    now = build_index(catalog, store).withColumnsRenamed(
+        {"n_packages": "rebuilt_packages", "checksum": "rebuilt_checksum"})
+    return (was.join(now, PARTITION_KEY, "full").fillna(0)
+            .where("stored_packages <> rebuilt_packages or stored_checksum <> rebuilt_checksum"))
 
 
 __all__ = ["CATALOG_KEY", "HEADER_COLUMNS", "INDEX_COLUMNS", "attach_groups",
-           "build_index", "build_index_rows", "index_for_keys", "read_group_files",
-           "refresh_index", "resign_worklist", "summarize_index"]
+           "build_index", "build_index_rows", "index_drift", "read_group_files",
+           "refresh_index", "resign_backlog", "resign_worklist", "summarize_index"]

@@ -115,7 +115,7 @@ def admit_publishes(requests: DataFrame, change_lists: DataFrame, store: DataFra
     ``admitted``. A publish without lists is admitted.
     """
     missing = (missing_artifacts(change_lists, store)
-               .groupBy("publish_id").agg(F.count(F.lit(1)).alias("n_missing")))
+               .groupBy("publish_id").agg(F.count_distinct(F.struct("arch", "pos")).alias("n_missing")))
     routed = route_channel(requests, debug_platform)
     gated = routed.join(missing, "publish_id", "left").fillna(0, ["n_missing"])
     verdict = (F.when(F.col("mirror_locked"), F.lit(MIRROR_BUSY))
@@ -228,19 +228,6 @@ def _after() -> Column:
                     F.when(F.col("adds"), F.col("new_sha1")).alias("sha1"))
 
 
-def _sequenced_by_key(catalog: DataFrame, events: DataFrame) -> DataFrame:
-    """Events with the key's state before and after each, in apply order,
-    from one window per key: for batches in which every key has fewer
-    events than a bucket holds."""
-    base = _base_rows(catalog, events).drop("rank")
-    order = Window.partitionBy(*CATALOG_KEY).orderBy(
-        F.col("requested_at").asc_nulls_first(), F.col("publish_id").asc_nulls_first())
-    return (base.unionByName(events.select(*base.columns))
-            .withColumn("after", _after())
-            .withColumn("before", F.lag("after").over(order))
-            .withColumn("is_last", F.lead(F.lit(1)).over(order).isNull()))
-
-
 def publish_order(gated: DataFrame) -> DataFrame:
     """``publish_id, rank``: the 0-based position of each admitted publish in
     apply order (``requested_at``, then ``publish_id``), without gaps.
@@ -265,7 +252,7 @@ def publish_order(gated: DataFrame) -> DataFrame:
             .select("publish_id", (F.col("offset") + row_in_part).alias("rank")))
 
 
-def _sequenced_in_buckets(catalog: DataFrame, events: DataFrame, order: DataFrame,
+def _sequenced(catalog: DataFrame, events: DataFrame, order: DataFrame,
                           bucket_size: int = ORDER_BUCKET) -> DataFrame:
     """Events with the key's state before and after each, in apply order.
 
@@ -297,22 +284,6 @@ def _sequenced_in_buckets(catalog: DataFrame, events: DataFrame, order: DataFram
             .drop("prev", "carried", "last_in_bucket", "last_bucket", "bucket"))
 
 
-def _sequenced(catalog: DataFrame, gated: DataFrame, events: DataFrame,
-               bucket_size: int) -> DataFrame:
-    """Events with the key's state before and after each, in apply order.
-
-    One window per key when no key has a bucket's worth of events (it then
-    holds at most ``bucket_size`` rows); otherwise the bucketed form over
-    the distributed publish order. ``events`` should be materialised: it is
-    read once to find the busiest key and again to sequence.
-    """
-    busiest = (events.groupBy(*CATALOG_KEY).agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.max("n")).first()[0] or 0)
-    if busiest < bucket_size:
-        return _sequenced_by_key(catalog, events)
-    return _sequenced_in_buckets(catalog, events, publish_order(gated), bucket_size)
-
-
 def apply_changes(catalog: DataFrame, gated: DataFrame, change_lists: DataFrame,
                   store: DataFrame,
                   bucket_size: int = ORDER_BUCKET) -> tuple[DataFrame, DataFrame]:
@@ -326,7 +297,7 @@ def apply_changes(catalog: DataFrame, gated: DataFrame, change_lists: DataFrame,
     # the event table grows with the change lists, not the catalog; it is
     # read twice while sequencing, and the sequence feeds both outputs
     events = cut_lineage(_events(gated, change_lists, store))
-    seq = cut_lineage(_sequenced(catalog, gated, events, bucket_size))
+    seq = cut_lineage(_sequenced(catalog, events, publish_order(gated), bucket_size))
 
     final = (seq.where(F.col("is_last") & F.col("after.present"))
              .select(*CATALOG_KEY, F.col("after.sha1").alias("sha1")))

@@ -27,12 +27,13 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_attempts(spark: SparkSession, location: str, tag: str = "") -> list[str]:
     """Paths of the committed attempts under ``location`` whose name starts
-    with ``tag``, in name order."""
+    with ``tag``, in the order they were committed (then by name)."""
     fs, jvm = _fs(spark, location)
     markers = jvm.org.apache.hadoop.fs.Path(os.path.join(location, MARKERS))
     if not fs.exists(markers):
         return []
-    names = sorted(status.getPath().getName() for status in fs.listStatus(markers))
+    names = [name for _, name in sorted((status.getModificationTime(), status.getPath().getName())
+                                        for status in fs.listStatus(markers))]
     return [os.path.join(location, f"attempt={name}") for name in names
             if name.startswith(tag)]
 

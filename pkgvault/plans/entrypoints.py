@@ -2,13 +2,16 @@
 
 Each runs over a whole table of publishes or builds in one Spark job and
 writes its outputs under an output folder through committed attempts
-(:mod:`pkgvault.plans.commits`), so a rerun after a stop neither duplicates
-nor loses rows.
+(:mod:`pkgvault.plans.commits`). Each run has an id: repeating a stopped run
+under the same id reuses what it had committed, so rows are neither duplicated
+nor lost, while another id is another run. Without an id every call is a new
+run.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from pkgvault.operators import builds as B
 from pkgvault.operators import index as X
 from pkgvault.operators import publish as P
 from pkgvault.operators import revert as R
-from pkgvault.plans.commits import read_committed, write_committed
+from pkgvault.plans.commits import committed_attempts, read_committed, write_committed
 from pkgvault.sources.files import read_catalog, write_catalog
 from pkgvault.sources.rpm_headers import extract_headers
 
@@ -27,13 +30,20 @@ def _catalog_writer(df: DataFrame, path: str) -> None:
     write_catalog(df, path)
 
 
-def _catalog_reader(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return read_catalog(spark, paths[0])
+def _tag(run_id: str | None) -> str:
+    return f"{run_id or uuid.uuid4().hex}-"
+
+
+def current_catalog(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The catalog that the latest publish or rollback under ``out_dir`` left,
+    or None before the first."""
+    paths = committed_attempts(spark, os.path.join(out_dir, "catalog"))
+    return read_catalog(spark, paths[-1]) if paths else None
 
 
 def apply_and_store(spark: SparkSession, requests: DataFrame, change_lists: DataFrame,
-                    store: DataFrame, catalog: DataFrame,
-                    out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+                    store: DataFrame, catalog: DataFrame, out_dir: str,
+                    run_id: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Gate every request and apply the admitted ones; write the journal and
     the new catalog (partitioned by architecture and channel) under
     ``out_dir`` and return ``(gated, new_catalog, journal)`` read back from
@@ -41,18 +51,17 @@ def apply_and_store(spark: SparkSession, requests: DataFrame, change_lists: Data
     gated = P.admit_publishes(requests, change_lists, store)
     new_catalog, journal = P.apply_changes(catalog, gated, change_lists, store)
 
-    journal_dir = os.path.join(out_dir, "journal")
-    write_committed(journal, journal_dir)
-    journal = read_committed(spark, journal_dir, schemas.JOURNAL)
-
-    catalog_dir = os.path.join(out_dir, "catalog")
-    write_committed(new_catalog, catalog_dir, _catalog_writer)
-    new_catalog = read_committed(spark, catalog_dir, schemas.CATALOG, _catalog_reader)
+    tag = _tag(run_id)
+    path = write_committed(journal, os.path.join(out_dir, "journal"), tag=tag)
+    journal = spark.read.schema(schemas.JOURNAL).parquet(path)
+    path = write_committed(new_catalog, os.path.join(out_dir, "catalog"), _catalog_writer, tag=tag)
+    new_catalog = read_catalog(spark, path)
     return gated, new_catalog, journal
 
 
 def publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFrame,
-                store: DataFrame, catalog: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+                store: DataFrame, catalog: DataFrame, out_dir: str,
+                run_id: str | None = None) -> dict[str, DataFrame]:
     """Route and gate every request, apply the admitted ones, journal them,
     re-index the touched partitions and report each publish.
 
@@ -60,15 +69,17 @@ def publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFram
     ``journal`` and ``index`` under ``out_dir`` and returns them with the
     per-publish ``report`` and the ``touched`` partitions.
     """
+    run_id = run_id or uuid.uuid4().hex
     gated, new_catalog, journal = apply_and_store(spark, requests, change_lists, store,
-                                                  catalog, out_dir)
+                                                  catalog, out_dir, run_id)
 
     touched = P.touched_partitions(gated, change_lists, catalog)
     old_index = X.build_index_rows(catalog, store)
     index = X.refresh_index(old_index, new_catalog, store, touched)
     index_dir = os.path.join(out_dir, "index")
     index_path = write_committed(index, index_dir,
-                                 lambda df, p: df.write.partitionBy("arch", "channel").parquet(p))
+                                 lambda df, p: df.write.partitionBy("arch", "channel").parquet(p),
+                                 tag=_tag(run_id))
     index = spark.read.schema(schemas.INDEX).parquet(index_path).select(*X.INDEX_COLUMNS)
 
     report = P.publish_report(gated, journal)
@@ -94,19 +105,20 @@ def rollback_run(spark: SparkSession, catalog: DataFrame, journal: DataFrame,
 
 
 def resign_run(spark: SparkSession, catalog: DataFrame, out_dir: str,
-               pairs: DataFrame | None = None) -> DataFrame:
+               pairs: DataFrame | None = None, run_id: str | None = None) -> DataFrame:
     """List packages due for re-signing and write the list grouped by
     partition, one folder per architecture, channel and debug flag."""
     work = X.resign_worklist(catalog, pairs)
     path = write_committed(
         work, os.path.join(out_dir, "worklist"),
-        lambda df, p: df.write.partitionBy("arch", "channel", "is_debug").parquet(p))
+        lambda df, p: df.write.partitionBy("arch", "channel", "is_debug").parquet(p),
+        tag=_tag(run_id))
     return (spark.read.schema(schemas.CATALOG).parquet(path)
             .select(*schemas.CATALOG_COLUMNS))
 
 
 def build_run(spark: SparkSession, builds: DataFrame, project_files: DataFrame,
-              artifacts: DataFrame, out_dir: str) -> DataFrame:
+              artifacts: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Spec check, stage outcomes, exit code and manifest of every build.
 
     Writes one JSON manifest document per delivered build as JSON Lines
@@ -122,13 +134,14 @@ def build_run(spark: SparkSession, builds: DataFrame, project_files: DataFrame,
     manifests = B.export_manifests(delivered)
     result = (outcomes.join(manifests, "build_id", "left")
               .select("build_id", F.col("n_specs").cast("long"), "outcome", "exit_code",
-                      F.when(F.col("has_manifest"), F.col("json")).alias("manifest")))
-    result_path = write_committed(result, os.path.join(out_dir, "outcomes"))
+                      F.when(F.col("has_manifest"), F.coalesce("json", F.lit("[]"))).alias("manifest")))
+    tag = _tag(run_id)
+    result_path = write_committed(result, os.path.join(out_dir, "outcomes"), tag=tag)
     result = spark.read.parquet(result_path)
     documents = result.where(F.col("manifest").isNotNull()).select(
         F.concat(F.lit('{"build_id":'), F.col("build_id").cast("string"),
                  F.lit(',"packages":'), F.col("manifest"), F.lit("}")).alias("value"))
     write_committed(documents, os.path.join(out_dir, "manifests"),
-                    lambda df, p: df.write.text(p))
-    write_committed(B.collect_logs(artifacts), os.path.join(out_dir, "logs"))
+                    lambda df, p: df.write.text(p), tag=tag)
+    write_committed(B.collect_logs(artifacts), os.path.join(out_dir, "logs"), tag=tag)
     return result

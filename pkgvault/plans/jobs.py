@@ -466,3 +466,13 @@ def parse_source_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source manifests parsed into one row per declared source."""
     return parse_manifests(_t(spark, tables_dir).project_files)
 
+
+def index_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions whose stored index no longer matches the catalog."""
+    t = _t(spark, tables_dir)
+    return X.index_drift(t.stored_index, t.repo_catalog, t.blob_store)
+
+
+def resign_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every package due for re-signing, by age within its repository and channel."""
+    return X.resign_backlog(_t(spark, tables_dir).repo_catalog)

@@ -72,6 +72,9 @@ RAW = {
                                ("content", BinaryType())),
     "build_media": _struct(("build_id", L), ("pos", I), ("name", S), ("url", S)),
     "repo_endpoints": _struct(*_key_fields(), ("name", S), ("url", S)),
+    "stored_index": _struct(*_key_fields(), ("fullname", S), ("sha1", S), ("name", S),
+                            ("epoch", S), ("version", S), ("release", S),
+                            ("provides", STRINGS), ("requires", STRINGS)),
 }
 
 CATALOG = _struct(*_key_fields(), ("fullname", S), ("sha1", S))

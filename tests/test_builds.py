@@ -97,7 +97,7 @@ def test_build_run(spark, folder):
     for build_id, (n, outcome, code) in outcomes.items():
         r = got[build_id]
         assert (r.n_specs, r.outcome, r.exit_code) == (n, outcome, code)
-        if code in (0, 5) and any(k[0] == build_id for k in delivered):
+        if code in (0, 5):
             assert json.loads(r.manifest) == _manifest_model(delivered, build_id)
         elif code not in (0, 5):
             assert r.manifest is None

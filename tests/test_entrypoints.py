@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from pkgvault.plans import entrypoints as E
 from pkgvault.sources import Tables
 from tests.conftest import tables_dir
@@ -19,10 +21,10 @@ def test_publish_rerun_reuses_committed_outputs(spark):
     t = Tables(spark, tables_dir("sf0.01"))
     out = tempfile.mkdtemp(prefix="pkgvault-publish-")
     first = E.publish_run(spark, t.publish_requests, t.change_lists, t.blob_store,
-                          t.repo_catalog, out)
+                          t.repo_catalog, out, run_id="first")
     cat1, jour1 = _rows(first["catalog"]), _rows(first["journal"])
     second = E.publish_run(spark, t.publish_requests, t.change_lists, t.blob_store,
-                           t.repo_catalog, out)
+                           t.repo_catalog, out, run_id="first")
     cat2, jour2 = _rows(second["catalog"]), _rows(second["journal"])
     assert cat1 == cat2 and jour1 == jour2
     assert len(set(cat2)) == len(cat2) and len(set(jour2)) == len(jour2)
@@ -35,3 +37,19 @@ def test_second_rollback_is_a_no_op(spark):
     once = _rows(restored)
     again = E.rollback_run(spark, restored, t.publish_journal, t.index_results, out)
     assert _rows(again) == once
+
+
+def test_second_batch_in_one_folder_applies(spark):
+    t = Tables(spark, tables_dir("sf0.01"))
+    out = tempfile.mkdtemp(prefix="pkgvault-batches-")
+    halves = [t.publish_requests.where(F.col("publish_id") % 2 == i) for i in (0, 1)]
+    catalog, reported = t.repo_catalog, []
+    for requests in halves:
+        run = E.publish_run(spark, requests, t.change_lists, t.blob_store, catalog, out)
+        alone = E.publish_run(spark, requests, t.change_lists, t.blob_store, catalog,
+                              tempfile.mkdtemp(prefix="pkgvault-alone-"))
+        assert _rows(run["report"]) == _rows(alone["report"])
+        assert _rows(E.current_catalog(spark, out)) == _rows(run["catalog"])
+        catalog = run["catalog"]
+        reported.append(run["journal"].count())
+    assert all(reported)

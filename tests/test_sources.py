@@ -162,3 +162,22 @@ def test_url_redaction_cases(spark):
     assert got[1] == ("https://[FILTERED]@h/p", True)
     assert got[2] == ("https://h/a@b", False)
     assert got[3] == ("git://h/x.git", False)
+
+
+def test_response_bodies_with_text_after_the_array_are_invalid(spark):
+    from pkgvault.sources.store_responses import parse_store_responses
+    bodies = {'[{"file_name":"a.rpm"}] oops]': "invalid", "[] []": "invalid", "[],[]": "invalid",
+              '[{"file_name":"a.rpm"}]': "found", " [ ] ": "missing"}
+    rows = spark.createDataFrame([("x", b) for b in bodies], "sha1 string, body string")
+    assert {r.body: r.state for r in parse_store_responses(rows).collect()} == bodies
+
+
+def test_misses_of_two_lists_for_one_architecture_count_once(spark):
+    from pkgvault import schemas
+    from pkgvault.operators.publish import admit_publishes
+    request = [(1, "r", "t", "p", None, None, None, None, False, False, None)]
+    lists = [(1, "i586", "new", "aaa", None), (1, "i586", "new", "bbb", None)]
+    gated = admit_publishes(spark.createDataFrame(request, schemas.RAW["publish_requests"]),
+                            spark.createDataFrame(lists, schemas.RAW["change_lists"]),
+                            spark.createDataFrame([], schemas.RAW["blob_store"]))
+    assert [r.n_missing for r in gated.collect()] == [1]
