@@ -14,6 +14,7 @@ n-gram so costs one row per block, not one per occurrence.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block() -> pa.RecordBatch:
         hashes = np.fromiter(map(xxh64_intdigest, number), np.uint64, len(number))
         row = [[uuid.uuid4().hex], [ids], [sizes], [hashes.tobytes()],
-               [np.concatenate(words).astype(np.uint32).tobytes()]]
+               [_packed(np.concatenate(words).astype(np.uint32))]]
         kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays(list(map(pa.array, row, kinds)),
                                           ["block", "doc_ids", "sizes", "vocabulary", "words"])
@@ -61,13 +62,18 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers compress well, which keeps shuffles small."""
+    return zlib.compress(numbers.tobytes(), 1)
+
+
 class _Ngrams:
     """Distinct words and word pairs of a block, in the order of their table
     partitions. The same block always gives the same order."""
 
     def __init__(self, sizes: np.ndarray, vocabulary: bytes, words: bytes, partitions: int):
         self.vocabulary = np.frombuffer(vocabulary, np.uint64)
-        self.words = np.frombuffer(words, np.uint32).astype(np.int64)
+        self.words = np.frombuffer(zlib.decompress(words), np.uint32).astype(np.int64)
         n = max(1, len(self.vocabulary))
         #: Whether a word has another before it in its document.
         self.follows = np.ones(len(self.words), bool)
@@ -89,7 +95,7 @@ def score_documents(docs: DataFrame, *, min_count: int = MIN_COUNT, backoff: flo
     """``doc_id, n_words, log_score`` (natural log, summed over all words) and
     ``score`` (its mean per word) of every row.
 
-    Words are compared with A-Z in lower case. Null and blank texts have no
+    Words are compared in lower case. Null and blank texts have no
     words, a ``log_score`` of 0 and a null ``score``. Repeated rows are counted
     and scored like different documents; null ids are kept.
     """
@@ -107,20 +113,20 @@ def score_documents(docs: DataFrame, *, min_count: int = MIN_COUNT, backoff: flo
             for row in batch.to_pylist():
                 grams = _Ngrams(np.array(row["sizes"], np.int64), row["vocabulary"], row["words"], partitions)
                 hashes, counts = grams.hashes[grams.order], grams.counts[grams.order].astype(np.uint32)
-                cut = lambda a: [x.tobytes() for x in np.split(a, grams.cuts[1:])] if len(a) else []
+                cut = lambda a, pack: [pack(x) for x in np.split(a, grams.cuts[1:])] if len(a) else []
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams.partitions, pa.int64()), pa.array([row["block"]] * len(grams.partitions), pa.string()),
-                     pa.array(cut(hashes), pa.binary()), pa.array(cut(counts), pa.binary())],
+                     pa.array(cut(hashes, np.ndarray.tobytes), pa.binary()), pa.array(cut(counts, _packed), pa.binary())],
                     ["partition", "block", "hashes", "counts"])
 
     def count(frame: pd.DataFrame) -> pd.DataFrame:
         hashes = np.frombuffer(b"".join(frame["hashes"]), np.uint64)
-        counts = np.frombuffer(b"".join(frame["counts"]), np.uint32)
+        counts = np.frombuffer(b"".join(map(zlib.decompress, frame["counts"])), np.uint32)
         _, which = np.unique(hashes, return_inverse=True)
         totals = np.bincount(which, counts)[which].astype(np.int64)
         ends = np.cumsum(frame["hashes"].map(len).to_numpy() // 8)
         return frame[["partition", "block"]].assign(
-            totals=[x.tobytes() for x in np.split(totals, ends[:-1])])
+            totals=[_packed(x) for x in np.split(totals, ends[:-1])])
 
     def add_up(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
@@ -129,7 +135,8 @@ def score_documents(docs: DataFrame, *, min_count: int = MIN_COUNT, backoff: flo
         if sizes.sum():
             grams = _Ngrams(sizes, row["vocabulary"], row["words"], partitions)
             counts = np.empty(len(grams.hashes))
-            counts[grams.order] = np.frombuffer(b"".join(answers.sort_values("partition")["totals"]), np.int64)
+            counts[grams.order] = np.frombuffer(
+                b"".join(map(zlib.decompress, answers.sort_values("partition")["totals"])), np.int64)
             single, pair = counts[:len(grams.vocabulary)], counts[len(grams.vocabulary):]
             logs = np.log(backoff * single[grams.words] / total)
             at = np.flatnonzero(grams.follows)
