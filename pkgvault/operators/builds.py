@@ -3,7 +3,7 @@ source overlays and URL redaction."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pkgvault.functions import has_credentials, redact_credentials
@@ -72,6 +72,13 @@ def build_outcomes(builds: DataFrame, spec_check: DataFrame) -> DataFrame:
             .withColumn("has_manifest", F.col("exit_code").isin(0, 5)))
 
 
+def _is_output() -> Column:
+    name = F.col("file_name")
+    return (((F.col("stage") == SRC_STAGE) & name.endswith(".src.rpm"))
+            | ((F.col("stage") == BIN_STAGE) & name.endswith(".rpm")
+               & ~name.endswith(".src.rpm")))
+
+
 def select_outputs(headers: DataFrame) -> DataFrame:
     """Packages a build delivers, from :func:`extract_headers` rows.
 
@@ -79,16 +86,15 @@ def select_outputs(headers: DataFrame) -> DataFrame:
     the binary stage (so the binary stage's copy of the source package is
     dropped); files whose header does not parse are dropped.
     """
-    name = F.col("file_name")
-    keep = (((F.col("stage") == SRC_STAGE) & name.endswith(".src.rpm"))
-            | ((F.col("stage") == BIN_STAGE) & name.endswith(".rpm")
-               & ~name.endswith(".src.rpm")))
-    return headers.where(keep & F.col("name").isNotNull())
+    return headers.where(_is_output() & F.col("name").isNotNull())
 
 
 def delivered_packages(artifacts: DataFrame) -> DataFrame:
-    """Delivered packages with content hash and header fields, content dropped."""
-    return select_outputs(extract_headers(artifacts))
+    """Delivered packages with content hash and header fields, content dropped.
+
+    Other files are left out before any content is parsed.
+    """
+    return select_outputs(extract_headers(artifacts.where(_is_output())))
 
 
 def export_manifests(outputs: DataFrame) -> DataFrame:

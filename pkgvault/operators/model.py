@@ -2,9 +2,8 @@
 
 A logistic regression (Spark ML) over the build's platform and
 architecture, the size and shape of its project, and the failure history of
-its project. History comes only from builds started before a time cut, so
-scores for later builds use nothing they could not have known; within the
-training period each build's own result is left out of its history.
+its project. History comes only from training builds of earlier days, so no
+score uses anything that was unknown when the build started.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pkgvault.functions import redact_credentials
@@ -55,14 +54,18 @@ def build_failure_model(builds: DataFrame, project_files: DataFrame) -> DataFram
                            .otherwise(F.lit("test")))
     train = data.where(F.col("split") == "train")
     global_rate = train.select(F.avg("label")).scalar()
-    history = (train.groupBy("project")
-               .agg(F.count(F.lit(1)).alias("h_n"), F.sum("label").alias("h_fail")))
-    own = F.when(F.col("split") == "train", F.col("label")).otherwise(F.lit(0.0))
-    own_n = F.when(F.col("split") == "train", F.lit(1)).otherwise(F.lit(0))
-    h_n = F.coalesce("h_n", F.lit(0)) - own_n
-    h_fail = F.coalesce("h_fail", F.lit(0.0)) - own
+    # One row per project and day, so a busy project's window stays small.
+    earlier = (Window.partitionBy("project").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    known = F.col("split") == "train"
+    data = data.withColumn("day", F.to_date("started_at"))
+    history = (data.groupBy("project", "day")
+               .agg(F.count_if(known).alias("n"), F.sum(F.when(known, F.col("label"))).alias("fail"))
+               .select("project", "day", F.sum("n").over(earlier).alias("h_n"),
+                       F.sum("fail").over(earlier).alias("h_fail")))
+    h_n, h_fail = F.coalesce("h_n", F.lit(0)), F.coalesce("h_fail", F.lit(0.0))
     rate = (h_fail + F.lit(PRIOR_WEIGHT) * global_rate) / (h_n + F.lit(PRIOR_WEIGHT))
-    data = (data.join(history, "project", "left")
+    data = (data.join(history, ["project", "day"], "left")
             .withColumn("project_rate", rate)
             .withColumn("log_history", F.log1p(h_n.cast("double"))))
 

@@ -15,9 +15,9 @@ HLL_RSD = 0.01
 EXACT_BELOW = 1000
 #: Accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-#: Bins of the one-permutation min-hash signature, and bins per LSH band.
-MINHASH_BINS = 1024
-BAND_BINS = 4
+#: Hash functions of a min-hash signature, and how many make a band.
+MINHASHES = 128
+BAND_HASHES = 2
 
 
 def approx_distinct_names(index_rows: DataFrame) -> DataFrame:
@@ -60,64 +60,41 @@ def approx_top_requirements(store: DataFrame, share: float = 0.001) -> DataFrame
             .select("requirement", "est_count"))
 
 
-def minhash_signatures(sets: DataFrame, key: str, item: str,
-                       bins: int = MINHASH_BINS) -> DataFrame:
-    """One-permutation min-hash: each item hashes to one bin; a set's
-    signature is the minimum hash per bin (``key, bin, v``)."""
-    h = F.xxhash64(F.col(item))
-    return (sets.select(key, F.pmod(h, F.lit(bins)).alias("bin"), h.alias("v"))
-            .groupBy(key, "bin").agg(F.min("v").alias("v")))
-
-
-def estimate_jaccard(signatures: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
-    """Jaccard estimate per pair ``(a, b)``: matching bins over bins filled
-    in either signature."""
-    filled = signatures.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    sa = signatures.select(F.col(key).alias("a"), "bin", F.col("v").alias("va"))
-    sb = signatures.select(F.col(key).alias("b"), "bin", F.col("v").alias("vb"))
-    both = (pairs.join(sa, "a").join(sb, ["b", "bin"])
-            .groupBy("a", "b")
-            .agg(F.count(F.lit(1)).alias("n_both"),
-                 F.count_if(F.col("va") == F.col("vb")).alias("n_equal")))
-    na = filled.select(F.col(key).alias("a"), F.col("n").alias("na"))
-    nb = filled.select(F.col(key).alias("b"), F.col("n").alias("nb"))
-    return (pairs.join(both, ["a", "b"], "left").fillna(0, ["n_both", "n_equal"])
-            .join(na, "a").join(nb, "b")
-            .withColumn("est", F.col("n_equal") / (F.col("na") + F.col("nb") - F.col("n_both"))))
-
-
-def lsh_candidates(signatures: DataFrame, key: str, bins: int = MINHASH_BINS,
-                   band_bins: int = BAND_BINS) -> DataFrame:
-    """Pairs of sets that agree on every bin of at least one band.
-
-    A pair with similarity J agrees on a band with probability about
-    J**band_bins; with 256 bands of 4 a pair at 0.45 is found with
-    probability above 0.9999, while dissimilar sets rarely meet.
+def similar_candidates(sets: DataFrame, key: str, item: str) -> DataFrame:
+    """Pairs ``(a, b)`` of sets whose min-hash signatures agree on a whole band.
+
+    Each hash function keeps a set's smallest value, so two sets of Jaccard
+    similarity J agree on one with probability J and on a band of two with J².
+    With 64 bands, a pair at 0.5 is missed once in 10⁸ and one at 0.02 is
+    compared once in 40. ``sets`` has one row per set (``key``) and ``item``.
     """
-    bands = (signatures.withColumn("band", (F.col("bin") / F.lit(band_bins)).cast("int"))
-             .groupBy(key, "band")
-             .agg(F.sort_array(F.collect_list(F.struct("bin", "v"))).alias("cells"))
-             .withColumn("bucket", F.xxhash64(F.col("band"), F.to_json("cells"))))
-    left = bands.select(F.col(key).alias("a"), "band", "bucket")
-    right = bands.select(F.col(key).alias("b"), "band", "bucket")
-    return (left.join(right, ["band", "bucket"])
-            .where(F.col("a") < F.col("b"))
-            .select("a", "b").distinct())
+    smallest = [F.min(F.xxhash64(F.lit(i), "h")).alias(f"m{i}") for i in range(MINHASHES)]
+    signatures = sets.select(key, F.xxhash64(item).alias("h")).groupBy(key).agg(*smallest)
+    bands = [F.xxhash64(F.lit(i), *(f"m{j}" for j in range(i, i + BAND_HASHES)))
+             for i in range(0, MINHASHES, BAND_HASHES)]
+    buckets = cut_lineage(signatures.select(key, F.explode(F.array(*bands)).alias("bucket")))
+    return (buckets.withColumnRenamed(key, "a").join(buckets.withColumnRenamed(key, "b"), "bucket")
+            .where("a < b").select("a", "b").distinct())
 
 
 def approx_repo_similarity(catalog: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Pairs of repositories (``tree/repo``) whose sets of content hashes have
-    estimated Jaccard similarity at least ``threshold``.
+    Jaccard similarity of at least ``threshold``.
 
-    Candidates come from locality-sensitive hashing of min-hash signatures,
-    so only pairs that share a whole band are ever compared.
+    Min-hash signatures pick the pairs to compare (a pair may be missed with
+    the small probability :func:`similar_candidates` gives); their similarity
+    is then computed from the sets themselves.
     """
-    sets = (catalog.where(F.col("sha1").isNotNull())
-            .select(F.concat_ws("/", "tree", "repo").alias("rk"), "sha1").distinct())
-    sig = minhash_signatures(sets, "rk", "sha1")
-    sig = cut_lineage(sig)
-    pairs = lsh_candidates(sig, "rk")
-    est = estimate_jaccard(sig, pairs, "rk")
+    sets = cut_lineage(catalog.where(F.col("sha1").isNotNull())
+                       .select(F.concat_ws("/", "tree", "repo").alias("rk"), "sha1").distinct())
+    sizes = sets.groupBy("rk").agg(F.count(F.lit(1)).alias("n"))
+    shared = (similar_candidates(sets, "rk", "sha1")
+              .join(sets.select(F.col("rk").alias("a"), "sha1"), "a")
+              .join(sets.select(F.col("rk").alias("b"), "sha1"), ["b", "sha1"])
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_both")))
+    est = (shared.join(sizes.select(F.col("rk").alias("a"), F.col("n").alias("n_a")), "a")
+           .join(sizes.select(F.col("rk").alias("b"), F.col("n").alias("n_b")), "b")
+           .withColumn("est", F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))))
     return (est.where(F.col("est") >= F.lit(threshold))
             .select(F.col("a").alias("repo_a"), F.col("b").alias("repo_b"),
                     F.col("est").alias("est_jaccard")))

@@ -23,7 +23,6 @@ from pkgvault.operators import publish as P
 from pkgvault.operators import revert as R
 from pkgvault.plans.commits import committed_attempts, read_committed, write_committed
 from pkgvault.sources.files import read_catalog, write_catalog
-from pkgvault.sources.rpm_headers import extract_headers
 
 
 def _catalog_writer(df: DataFrame, path: str) -> None:
@@ -61,20 +60,25 @@ def apply_and_store(spark: SparkSession, requests: DataFrame, change_lists: Data
 
 def publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFrame,
                 store: DataFrame, catalog: DataFrame, out_dir: str,
-                run_id: str | None = None) -> dict[str, DataFrame]:
+                run_id: str | None = None,
+                stored_index: DataFrame | None = None) -> dict[str, DataFrame]:
     """Route and gate every request, apply the admitted ones, journal them,
     re-index the touched partitions and report each publish.
 
     Writes ``catalog`` (partitioned by architecture and channel),
     ``journal`` and ``index`` under ``out_dir`` and returns them with the
     per-publish ``report`` and the ``touched`` partitions.
+
+    ``stored_index`` is the index of ``catalog``, such as the one an earlier
+    run returned. With it, headers are looked up only for what the batch
+    changes; without it, the old index is built from catalog and store first.
     """
     run_id = run_id or uuid.uuid4().hex
     gated, new_catalog, journal = apply_and_store(spark, requests, change_lists, store,
                                                   catalog, out_dir, run_id)
 
     touched = P.touched_partitions(gated, change_lists, catalog)
-    old_index = X.build_index_rows(catalog, store)
+    old_index = stored_index if stored_index is not None else X.build_index_rows(catalog, store)
     index = X.refresh_index(old_index, new_catalog, store, touched)
     index_dir = os.path.join(out_dir, "index")
     index_path = write_committed(index, index_dir,
@@ -130,8 +134,7 @@ def build_run(spark: SparkSession, builds: DataFrame, project_files: DataFrame,
     """
     checks = B.check_single_spec(builds, project_files)
     outcomes = B.build_outcomes(builds, checks)
-    delivered = B.select_outputs(extract_headers(artifacts))
-    manifests = B.export_manifests(delivered)
+    manifests = B.export_manifests(B.delivered_packages(artifacts))
     result = (outcomes.join(manifests, "build_id", "left")
               .select("build_id", F.col("n_specs").cast("long"), "outcome", "exit_code",
                       F.when(F.col("has_manifest"), F.coalesce("json", F.lit("[]"))).alias("manifest")))

@@ -320,7 +320,7 @@ def visible_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _delivered(t: Tables) -> DataFrame:
     checks = B.check_single_spec(t.build_runs, t.project_files)
     outcomes = B.build_outcomes(t.build_runs, checks).where(F.col("has_manifest"))
-    return (B.select_outputs(parse_headers(t.build_artifacts))
+    return (B.delivered_packages(t.build_artifacts)
             .join(outcomes.select("build_id"), "build_id", "left_semi"))
 
 
@@ -411,7 +411,7 @@ def fingerprint_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packages each build delivers."""
-    return (B.select_outputs(parse_headers(_t(spark, tables_dir).build_artifacts))
+    return (B.delivered_packages(_t(spark, tables_dir).build_artifacts)
             .select("build_id", "stage", "file_name", "sha1"))
 
 
@@ -419,7 +419,7 @@ def export_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON manifest per build, also written as one JSON Lines document
     per build."""
     manifests = B.export_manifests(
-        B.select_outputs(parse_headers(_t(spark, tables_dir).build_artifacts)))
+        B.delivered_packages(_t(spark, tables_dir).build_artifacts))
     path = fresh_path(spark, "manifests")
     manifests.write.json(path)
     return spark.read.schema("build_id long, json string").json(path)

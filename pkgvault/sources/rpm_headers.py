@@ -95,7 +95,9 @@ def _header_udf(content: pd.Series) -> pd.DataFrame:
 
 def header_struct(content) -> Column:
     """Struct column ``name, epoch, version, release, provides, requires``."""
-    return _header_udf(F.col(content) if isinstance(content, str) else content)
+    # Else a filter on a header field would parse every payload a second time.
+    once = _header_udf.asNondeterministic()
+    return once(F.col(content) if isinstance(content, str) else content)
 
 
 def extract_headers(artifacts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import os
@@ -9,7 +10,10 @@ import os
 import pandas as pd
 import pytest
 
+from pkgvault.operators import builds as B
+from pkgvault.operators.model import build_failure_model
 from pkgvault.plans import jobs
+from pkgvault.sources import Tables
 from pkgvault.sources.manifests import parse_manifest_text
 from pkgvault.sources.rpm_headers import parse_header
 from tests import models
@@ -207,3 +211,24 @@ def test_failure_model_beats_base_rate(spark):
     base = max(test.failed.mean(), 1 - test.failed.mean())
     accuracy = (test.failed == test.predicted).mean()
     assert len(test) > 0 and accuracy >= base - 0.05
+
+
+def test_failure_model_learns_a_projects_history(spark):
+    # made-up builds: two of ten projects fail whenever they are built
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, f"https://example.org/p{i % 10}", "p1", "x86_64", int(i % 10 < 2),
+             start + dt.timedelta(hours=3 * i)) for i in range(600)]
+    builds = spark.createDataFrame(rows, "build_id long, git_url string, platform string, "
+                                         "arch string, rpm_code int, started_at timestamp")
+    files = spark.createDataFrame([(r[0], "a.spec", 100) for r in rows],
+                                  "build_id long, path string, size_bytes long")
+    scored = build_failure_model(builds, files).toPandas()
+    test = scored[scored.split == "test"]
+    assert len(test) > 100 and (test.failed == test.predicted).all()
+
+
+def test_each_payload_is_parsed_once(spark):
+    artifacts = Tables(spark, tables_dir("sf0.01")).build_artifacts
+    manifests = B.export_manifests(B.delivered_packages(artifacts))
+    plan = manifests._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("FileScan") == 1

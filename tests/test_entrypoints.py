@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from pkgvault.operators.index import build_index_rows
 from pkgvault.plans import entrypoints as E
 from pkgvault.sources import Tables
 from tests.conftest import tables_dir
@@ -53,3 +54,13 @@ def test_second_batch_in_one_folder_applies(spark):
         catalog = run["catalog"]
         reported.append(run["journal"].count())
     assert all(reported)
+
+
+def test_publishing_onto_a_stored_index_equals_a_full_rebuild(spark):
+    t = Tables(spark, tables_dir("sf0.01"))
+    catalog, index = t.repo_catalog, None
+    for i in (0, 1):
+        run = E.publish_run(spark, t.publish_requests.where(F.col("publish_id") % 2 == i), t.change_lists,
+                            t.blob_store, catalog, tempfile.mkdtemp(prefix="pkgvault-index-"), stored_index=index)
+        catalog, index = run["catalog"], run["index"]
+    assert _rows(index) == _rows(build_index_rows(catalog, t.blob_store))

@@ -102,3 +102,10 @@ def test_repo_similarity_finds_copies(spark):
     assert abs(got[("t/base", "t/fork")] - 1800 / 2200) <= 0.05
     assert abs(got[("t/base", "t/stale")] - 1500 / 2500) <= 0.05
     assert ("t/base", "t/other") not in got
+
+
+def test_repositories_sharing_one_package_are_rarely_compared(spark):
+    # made-up repositories: 25 packages each, one of them common to all
+    rows = [(f"r{r:03d}", "common" if i == 0 else f"{r}-{i}") for r in range(400) for i in range(25)]
+    pairs = S.similar_candidates(spark.createDataFrame(rows, "rk string, sha1 string"), "rk", "sha1")
+    assert pairs.count() < 0.1 * 400 * 399 / 2
