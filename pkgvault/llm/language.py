@@ -190,9 +190,15 @@ def fit_language_model(labelled: DataFrame, *, sample_documents: int = SAMPLE_DO
     columns are passed over. Without any usable row the model knows no language.
     """
     usable = labelled.where("doc_id is not null and text is not null and lang is not null")
+    # Ids with small hashes, about twice as many as needed, are picked out first, so
+    # ranking a language's documents takes no more rows the larger the table is.
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n"))
+    share = F.least(2 * sample_documents / F.col("n"), F.lit(1.0))
+    few = F.xxhash64("doc_id").cast("double") <= (2 * share - 1) * 2.0 ** 63
     place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("lang", "doc_id").withColumn("place", F.row_number().over(place))
-              .where(F.col("place") <= sample_documents).select("lang", "doc_id").distinct())
+    chosen = (usable.select("lang", "doc_id").join(F.broadcast(sizes), "lang").where(few)
+              .select("lang", "doc_id").distinct().withColumn("place", F.row_number().over(place))
+              .where(F.col("place") <= sample_documents).select("lang", "doc_id"))
     found = (usable.select("lang", "doc_id", "text").join(F.broadcast(chosen), ["lang", "doc_id"])
              .select("lang", "doc_id", words(F.col("text")).alias("w")))
     spare = F.greatest(F.size("w") - SAMPLE_WORDS, F.lit(0)) + 1
