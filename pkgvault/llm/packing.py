@@ -10,13 +10,14 @@ and moves on to the next larger one until a compatible sequence is found.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pkgvault.session import ship_package
 
@@ -65,6 +66,26 @@ def best_fit(lengths: np.ndarray, marks: list[int], capacity: int) -> np.ndarray
     return bins
 
 
+def linked(groups: list[np.ndarray]) -> list[int | None]:
+    """One number per item of ``groups``, equal for items that share a group,
+    directly or through others; None for those that share none."""
+    parent = list(range(len(groups)))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    first: dict[int, int] = {}
+    for i, held in enumerate(groups):
+        for group in held.tolist():
+            a, b = root(first.setdefault(group, i)), root(i)
+            parent[max(a, b)] = min(a, b)
+    roots = [root(i) for i in range(len(groups))]
+    sizes = Counter(roots)
+    return [r if sizes[r] > 1 else None for r in roots]
+
+
 def pack_documents(docs: DataFrame, *, sequence_words: int = SEQUENCE_WORDS,
                    pack_pieces: int = PACK_PIECES) -> DataFrame:
     """Place all words of ``docs`` in sequences of up to ``sequence_words``.
@@ -74,15 +95,20 @@ def pack_documents(docs: DataFrame, *, sequence_words: int = SEQUENCE_WORDS,
     ``doc_id``, ``first_word`` (from 0) and ``n_words``.
 
     Longer documents are cut into full sequences and a rest. Documents without
-    words (null, zero or less) are not placed. A null source or group conflicts
-    with nothing. Repeated rows are placed like different documents, null ids
+    words (null, zero or less) are not placed. ``duplicate_group`` may also be an
+    array of groups; documents linked by shared ones then count as one group. A
+    null source or group conflicts with nothing. Repeated rows are placed like different documents, null ids
     too. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
+    groups = F.col("duplicate_group")
+    if not isinstance(docs.schema["duplicate_group"].dataType, ArrayType):
+        groups = F.array(groups)
+    groups = F.transform(F.filter(F.coalesce(groups, F.array()), lambda g: g.isNotNull()), lambda g: F.xxhash64(g))
     pieces = (docs.where("n_words > 0")
               .select("doc_id", F.col("n_words").cast("long").alias("total"),
-                      F.xxhash64("source").alias("source"), F.xxhash64("duplicate_group").alias("grouped"),
-                      F.col("source").isNull().alias("no_source"), F.col("duplicate_group").isNull().alias("no_group"))
+                      F.xxhash64("source").alias("source"), groups.alias("groups"),
+                      F.col("source").isNull().alias("no_source"))
               .withColumn("first_word", F.explode(F.sequence(
                   F.lit(0).cast("long"), F.col("total") - 1, F.lit(sequence_words).cast("long"))))
               .withColumn("n_words", F.least(F.lit(sequence_words), F.col("total") - F.col("first_word"))))
@@ -91,11 +117,9 @@ def pack_documents(docs: DataFrame, *, sequence_words: int = SEQUENCE_WORDS,
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "first_word", "n_words"], ignore_index=True)
         bit, marks = {}, []
-        shared = frame["grouped"].duplicated(keep=False) & ~frame["no_group"]
-        for source, group, no_source, in_group in zip(
-                frame["source"], frame["grouped"], frame["no_source"], shared):
+        for source, group, no_source in zip(frame["source"], linked(frame["groups"].tolist()), frame["no_source"]):
             mark = 0 if no_source else 1 << bit.setdefault(("source", source), len(bit))
-            marks.append(mark | (1 << bit.setdefault(("group", group), len(bit)) if in_group else 0))
+            marks.append(mark | (0 if group is None else 1 << bit.setdefault(("group", group), len(bit))))
         bins = best_fit(frame["n_words"].to_numpy(), marks, sequence_words)
         out = frame[["doc_id", "first_word", "n_words"]].assign(
             sequence_id=frame["pack"].iloc[0] * (1 << 32) + bins if len(frame) else bins)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pkgvault.llm import backoff, bpe, language, lines, packing, quality, simhash, urls, vectors
+from pkgvault.llm import backoff, bpe, jobs, language, lines, packing, quality, simhash, urls, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PROSE = "the quick brown fox jumps over the lazy dog while seven wizards quietly mix strange potions at dawn"
@@ -157,6 +157,20 @@ def test_best_fit_respects_conflicts(docs, empty):
     assert packing.pack_documents(items.limit(0)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(40):  # made up: random words, and a copy of each text with one word changed
+        text = [f"w{w}" for w in rng.integers(0, 5000, 120)]
+        edited = [*text[:60], "changed", *text[61:]]
+        rows += [(2 * i, " ".join(text), "en", f"a{i}", 0), (2 * i + 1, " ".join(edited), "en", f"b{i}", 0)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = jobs.packed_sequences(spark, str(tmp_path)).collect()
+    assert sum(r.n_words for r in placed) == 80 * 120
+    assert len({(r.sequence_id, r.doc_id // 2) for r in placed}) == 80
+    assert len({r.sequence_id for r in placed}) == 10  # eight texts fit in each
+
+
 def test_tightest_compatible_bin():
     bins = packing.best_fit(np.array([60, 50, 40, 38]), [1, 2, 1, 4], 100)
     assert bins.tolist() == [0, 1, 1, 0]
