@@ -66,6 +66,19 @@ def test_quality_rejects_what_trusted_text_lacks(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in good}
 
 
+def test_quality_threshold_follows_unseen_trusted_text(spark):
+    rng = np.random.default_rng(4)
+    common, rare = PROSE.split(), [f"r{i}" for i in range(100)]
+    # Made up: good texts, and bad ones in which every tenth word is unknown to good ones.
+    text = lambda bad: " ".join(rng.choice(rare if bad and i % 10 == 0 else common) for i in range(200))
+    rows = [(i, text(i >= 300), None, None, None) for i in range(330)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    judged = quality.judge_quality(table, table.where("doc_id < 200").select("doc_id")).select("doc_id", "quality.*").collect()
+    assert all(r.kept for r in judged if r.doc_id < 300 and not r.base_failed)
+    assert not any(r.kept for r in judged if r.doc_id >= 300)
+    assert max(r.ratio for r in judged if r.doc_id >= 300) > -0.15
+
+
 def test_language_of_mixed_text(spark, docs, empty):
     spoken = {"en": "the cat and the dog were with that man in this house of his",
               "de": "der hund und die katze waren mit dem mann nicht in diesem haus"}
