@@ -16,6 +16,7 @@ from pkgvault.functions.urls import (
     normalize_repo_url,
     redact_credentials,
 )
+from pkgvault.functions.versions import package_key, version_key
 
 __all__ = [
     "arch_rank",
@@ -28,5 +29,7 @@ __all__ = [
     "is_package_file",
     "list_tokens",
     "normalize_repo_url",
+    "package_key",
     "redact_credentials",
+    "version_key",
 ]

@@ -78,6 +78,15 @@ def refresh_index(old_index: DataFrame, new_catalog: DataFrame, store: DataFrame
             .unionByName(_with_headers(rebuilt, store)))
 
 
+def partitions_to_index(touched: DataFrame, stored_index: DataFrame,
+                        catalog: DataFrame) -> DataFrame:
+    """The partitions to bring up to date in ``stored_index``: those of ``touched``,
+    or every partition of ``catalog`` in ``full`` mode if nothing is stored yet."""
+    if stored_index.isEmpty():
+        return catalog.select(*PARTITION_KEY).distinct().withColumn("mode", F.lit("full"))
+    return touched.select(*PARTITION_KEY, "mode")
+
+
 def read_group_files(spark: SparkSession, root: str) -> DataFrame:
     """Package groups of every platform's group file as ``tree, group_id, name``.
 
@@ -156,6 +165,22 @@ def index_drift(stored: DataFrame, catalog: DataFrame, store: DataFrame) -> Data
             .where("stored_packages <> rebuilt_packages or stored_checksum <> rebuilt_checksum"))
 
 
+def index_differences(stored: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:
+    """Every file that only one of the stored index and a full rebuild holds, or that
+    both hold with different content: ``stored_sha1`` and ``rebuilt_sha1``, null on
+    the side that lacks the file.
+
+    Header fields are not compared, so the rebuild needs no headers from the store,
+    only the hashes it holds. Each side is shuffled once, by partition and name.
+    """
+    packages = distinct_catalog(catalog).where(is_package_file("fullname"))
+    rebuilt = packages.join(store.select("sha1"), "sha1", "left_semi").select(
+        *CATALOG_KEY, F.col("sha1").alias("rebuilt_sha1"))
+    return (stored.select(*CATALOG_KEY, F.col("sha1").alias("stored_sha1"))
+            .join(rebuilt, CATALOG_KEY, "full").where("not stored_sha1 <=> rebuilt_sha1")
+            .select(*CATALOG_KEY, "stored_sha1", "rebuilt_sha1"))
+
+
 __all__ = ["CATALOG_KEY", "HEADER_COLUMNS", "INDEX_COLUMNS", "attach_groups",
-           "build_index", "build_index_rows", "index_drift", "read_group_files",
-           "refresh_index", "resign_backlog", "resign_worklist", "summarize_index"]
+           "build_index", "build_index_rows", "index_differences", "index_drift",
+           "partitions_to_index", "read_group_files", "refresh_index", "resign_backlog", "resign_worklist", "summarize_index"]

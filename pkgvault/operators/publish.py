@@ -447,6 +447,18 @@ def publish_report(gated: DataFrame, journal: DataFrame) -> DataFrame:
             .fillna(0, ["n_added", "n_replaced", "n_removed"]))
 
 
+def guarded_report(gated: DataFrame, index_results: DataFrame) -> DataFrame:
+    """Per publish its ``state`` and exit code: ``rejected`` by the gate (1), ``undone``
+    because indexing failed (the code of :func:`publish_outcomes`) or ``published`` (0)."""
+    outcomes = publish_outcomes(index_results).where("needs_revert").select("publish_id", "exit_code")
+    rejected = F.col("verdict") != ADMITTED
+    return gated.join(outcomes, "publish_id", "left").select(
+        "publish_id", "verdict",
+        F.when(rejected, F.lit("rejected")).when(F.col("exit_code").isNotNull(), F.lit("undone"))
+         .otherwise(F.lit("published")).alias("state"),
+        F.when(rejected, F.lit(1)).otherwise(F.coalesce("exit_code", F.lit(0))).alias("exit_code"))
+
+
 def _shiftright(value: Column, bits: Column) -> Column:
     return F.call_function("shiftright", value, bits)
 

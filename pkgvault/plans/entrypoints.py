@@ -1,4 +1,4 @@
-"""The four entry points: publish, rollback, re-sign and build.
+"""The entry points: publish, rollback, re-sign, build, and drafting change lists.
 
 Each runs over a whole table of publishes or builds in one Spark job and
 writes its outputs under an output folder through committed attempts
@@ -20,8 +20,10 @@ from pkgvault import schemas
 from pkgvault.operators import builds as B
 from pkgvault.operators import index as X
 from pkgvault.operators import publish as P
+from pkgvault.operators import releases as L
 from pkgvault.operators import revert as R
 from pkgvault.plans.commits import committed_attempts, read_committed, write_committed
+from pkgvault.sources.change_lists import write_draft_lists
 from pkgvault.sources.files import read_catalog, write_catalog
 
 
@@ -42,13 +44,16 @@ def current_catalog(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 def apply_and_store(spark: SparkSession, requests: DataFrame, change_lists: DataFrame,
                     store: DataFrame, catalog: DataFrame, out_dir: str,
-                    run_id: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                    run_id: str | None = None,
+                    undone: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Gate every request and apply the admitted ones; write the journal and
     the new catalog (partitioned by architecture and channel) under
     ``out_dir`` and return ``(gated, new_catalog, journal)`` read back from
-    what was written."""
+    what was written. Publishes whose id is in ``undone`` leave no trace in
+    either."""
     gated = P.admit_publishes(requests, change_lists, store)
-    new_catalog, journal = P.apply_changes(catalog, gated, change_lists, store)
+    standing = gated if undone is None else gated.join(undone, "publish_id", "left_anti")
+    new_catalog, journal = P.apply_changes(catalog, standing, change_lists, store)
 
     tag = _tag(run_id)
     path = write_committed(journal, os.path.join(out_dir, "journal"), tag=tag)
@@ -71,15 +76,19 @@ def publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFram
 
     ``stored_index`` is the index of ``catalog``, such as the one an earlier
     run returned. With it, headers are looked up only for what the batch
-    changes; without it, the old index is built from catalog and store first.
+    changes; if it has no rows, everything is indexed. Without it, the old
+    index is built from catalog and store first.
     """
     run_id = run_id or uuid.uuid4().hex
     gated, new_catalog, journal = apply_and_store(spark, requests, change_lists, store,
                                                   catalog, out_dir, run_id)
 
     touched = P.touched_partitions(gated, change_lists, catalog)
-    old_index = stored_index if stored_index is not None else X.build_index_rows(catalog, store)
-    index = X.refresh_index(old_index, new_catalog, store, touched)
+    if stored_index is None:
+        stored_index, stale = X.build_index_rows(catalog, store), touched
+    else:
+        stale = X.partitions_to_index(touched, stored_index, new_catalog)
+    index = X.refresh_index(stored_index, new_catalog, store, stale)
     index_dir = os.path.join(out_dir, "index")
     index_path = write_committed(index, index_dir,
                                  lambda df, p: df.write.partitionBy("arch", "channel").parquet(p),
@@ -91,6 +100,56 @@ def publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFram
             "index": index, "touched": touched}
 
 
+def guarded_publish_run(spark: SparkSession, requests: DataFrame, change_lists: DataFrame,
+                        store: DataFrame, catalog: DataFrame, index_results: DataFrame,
+                        out_dir: str, run_id: str | None = None) -> dict[str, DataFrame]:
+    """Publish a batch of which only what could be indexed stands.
+
+    ``index_results`` holds the exit code of indexing each publish's partitions. A
+    publish with a failed one is undone before the next publish runs, so later ones
+    find the catalog as if it had never been: what it added is gone, and what it
+    replaced or removed is back. As a publish sees nothing of those undone before
+    it, they are left out of the sequence instead of being applied and reverted.
+
+    Writes ``catalog`` and ``journal``, which holds only publishes that stand, under
+    ``out_dir`` and returns them with the ``report``. Repeated under the same
+    ``run_id`` after a stop, it yields the same tables.
+    """
+    gated, new_catalog, journal = apply_and_store(
+        spark, requests, change_lists, store, catalog, out_dir, run_id,
+        undone=R.failed_publishes(index_results))
+    return {"report": P.guarded_report(gated, index_results), "catalog": new_catalog,
+            "journal": journal}
+
+
+def _draft(spark: SparkSession, packages: DataFrame, chosen: str, token: str, kind: str,
+           keys: list[str], out_dir: str, run_id: str | None) -> DataFrame:
+    """Write ``packages``, and the ``token`` of the ``chosen`` ones as lists."""
+    tag = _tag(run_id)
+    packages = spark.read.schema(packages.schema).parquet(
+        write_committed(packages, os.path.join(out_dir, "packages"), tag=tag))
+    tokens = packages.where(chosen).select(*keys, F.col(token).alias("token"))
+    write_committed(tokens, os.path.join(out_dir, kind),
+                    lambda df, path: write_draft_lists(df, path, keys), tag=tag)
+    return packages
+
+
+def promotion_run(spark: SparkSession, index_rows: DataFrame, out_dir: str,
+                  run_id: str | None = None) -> DataFrame:
+    """Find the testing packages that can be released together and write their hashes
+    as ``new`` lists per tree, repository and architecture under ``out_dir/new``."""
+    return _draft(spark, L.promotable_packages(index_rows), "promotable", "sha1", "new",
+                  L.RELEASE_GROUP, out_dir, run_id)
+
+
+def retire_superseded_run(spark: SparkSession, index_rows: DataFrame, out_dir: str,
+                          run_id: str | None = None) -> DataFrame:
+    """Find the package files that newer versions supersede and write their names as
+    ``old`` lists per tree, repository, channel and architecture under ``out_dir/old``."""
+    return _draft(spark, L.superseded_packages(index_rows), "true", "fullname", "old",
+                  schemas.GROUP_KEY, out_dir, run_id)
+
+
 def rollback_run(spark: SparkSession, catalog: DataFrame, journal: DataFrame,
                  index_results: DataFrame, out_dir: str) -> DataFrame:
     """Undo every publish whose re-indexing failed, from the journal alone.

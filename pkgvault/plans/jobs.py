@@ -156,7 +156,25 @@ def publish_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     out = fresh_path(spark, "publish_run")
     return E.publish_run(spark, t.publish_requests, t.change_lists, t.blob_store,
-                         t.repo_catalog, out)["report"]
+                         t.repo_catalog, out, stored_index=t.stored_index)["report"]
+
+
+def reindex_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored index brought up to date with the pending batch."""
+    t = _t(spark, tables_dir)
+    return E.publish_run(spark, t.publish_requests, t.change_lists, t.blob_store, t.repo_catalog,
+                         fresh_path(spark, "reindex_run"), stored_index=t.stored_index)["index"]
+
+
+def promotion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Testing packages that can be released together, and what keeps back the rest."""
+    return E.promotion_run(spark, _index_rows(_t(spark, tables_dir)), fresh_path(spark, "promotion_run"))
+
+
+def retire_superseded_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Package files that a newer version in their partition supersedes."""
+    return E.retire_superseded_run(spark, _index_rows(_t(spark, tables_dir)),
+                                   fresh_path(spark, "retire_superseded_run"))
 
 
 # --- undo --------------------------------------------------------------------
@@ -331,6 +349,12 @@ def unmet_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.unmet_requirements(_delivered(t), matched, t.repo_catalog, t.blob_store)
 
 
+def lost_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requirements nothing meets, and the publish that took the last provider."""
+    t = _t(spark, tables_dir)
+    return D.lost_providers(_index_rows(t), t.publish_journal, t.blob_store)
+
+
 def removal_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requirements the pending publishes would leave unmet."""
     t = _t(spark, tables_dir)
@@ -473,6 +497,12 @@ def index_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.index_drift(t.stored_index, t.repo_catalog, t.blob_store)
 
 
+def index_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files on which the stored index and a full rebuild disagree."""
+    t = _t(spark, tables_dir)
+    return X.index_differences(t.stored_index, t.repo_catalog, t.blob_store)
+
+
 def resign_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every package due for re-signing, by age within its repository and channel."""
     return X.resign_backlog(_t(spark, tables_dir).repo_catalog)

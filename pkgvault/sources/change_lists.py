@@ -35,6 +35,13 @@ def read_list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def write_draft_lists(tokens: DataFrame, path: str, keys: list[str]) -> None:
+    """Write the ``token`` column as list text, one token a line, in one folder per
+    combination of ``keys``. A long list becomes several files of its folder."""
+    (tokens.select(*keys, "token").distinct().hint("rebalance", *keys)
+     .write.mode("errorifexists").partitionBy(*keys).text(path))
+
+
 def distinct_lists(change_lists: DataFrame) -> DataFrame:
     """One row per list file: repeated deliveries of the same file count once."""
     return (change_lists

@@ -6,9 +6,9 @@ header is the magic ``8e ad e8 01``, 4 reserved bytes, a big-endian entry
 count and data size, 16-byte entries ``(tag, type, offset, count)`` and the
 data block. The tags read here are listed in ``HEADER_TAGS``.
 
-Parsing runs in a vectorised pandas UDF over Arrow batches, in the scan
-stage, so the payload never reaches a shuffle: callers select the parsed
-struct and the content hash, then drop the content.
+The headers' ends follow from their counts, which Spark reads itself. Only the
+bytes up to there go to a vectorised pandas UDF, in the scan stage, and callers
+drop the content afterwards, so payloads reach neither Python nor a shuffle.
 """
 
 from __future__ import annotations
@@ -93,11 +93,27 @@ def _header_udf(content: pd.Series) -> pd.DataFrame:
                         columns=schemas.HEADER.fieldNames())
 
 
+def _header_end(content: Column, start: Column) -> Column:
+    """End of the header at 0-based ``start``, from its counts; null if none is there."""
+    number = lambda at: F.conv(F.hex(F.substring(content, start + at + 1, F.lit(4))), 16, 10).cast("long")
+    size = 16 + 16 * number(8) + number(12)
+    found = F.substring(content, start + 1, F.lit(4)) == F.lit(HEADER_MAGIC)
+    return F.when(found & (start + size <= F.length(content)), (start + size).cast("int"))
+
+
+def header_bytes(content) -> Column:
+    """The part of a package file up to the end of its main header; null if it has no
+    whole header. Only this part needs parsing, however large the file is."""
+    content = F.col(content) if isinstance(content, str) else content
+    signature = _header_end(content, F.lit(LEAD_SIZE))
+    return F.substring(content, F.lit(1), _header_end(content, signature + F.pmod(-signature, F.lit(8))))
+
+
 def header_struct(content) -> Column:
     """Struct column ``name, epoch, version, release, provides, requires``."""
-    # Else a filter on a header field would parse every payload a second time.
+    # Else a filter on a header field would parse every file a second time.
     once = _header_udf.asNondeterministic()
-    return once(F.col(content) if isinstance(content, str) else content)
+    return once(header_bytes(content))
 
 
 def extract_headers(artifacts: DataFrame) -> DataFrame:

@@ -41,8 +41,11 @@ def lists_of(change_lists: pd.DataFrame) -> dict:
     return out
 
 
-def apply_model(folder: str):
-    """Apply every admitted publish one after another; return (catalog, journal)."""
+def apply_model(folder: str, fails=lambda publish_id: False):
+    """Apply every admitted publish one after another; return (catalog, journal).
+
+    A publish that ``fails`` is applied, then undone: the catalog goes back to what it
+    was and the journal forgets it."""
     catalog = catalog_dict(load(folder, "repo_catalog"))
     store = {r.sha1: r for r in load(folder, "blob_store").itertuples(index=False)}
     lists = lists_of(load(folder, "change_lists"))
@@ -70,7 +73,7 @@ def apply_model(folder: str):
                     continue
                 is_debug = bool(use_debug and "debuginfo" in blob.name)
                 adds[(tree, repo, is_debug, arch, channel, blob.fullname)] = tok
-        before = dict(catalog)
+        before, journal_before = dict(catalog), len(journal)
         removed = set()
         for arch, kind, toks in my:
             if kind != "old":
@@ -89,6 +92,9 @@ def apply_model(folder: str):
                 journal.append((pid, "replaced", *k, before[k]))
             journal.append((pid, "added", *k, sha1))
             catalog[k] = sha1
+        if fails(pid):
+            catalog = before
+            del journal[journal_before:]
     return catalog, journal
 
 

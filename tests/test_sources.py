@@ -14,7 +14,7 @@ from pkgvault.plans import jobs
 from pkgvault.sources import change_lists as C
 from pkgvault.sources import files
 from pkgvault.sources.manifests import parse_manifest_text, parse_source_manifests
-from pkgvault.sources.rpm_headers import encode_header, extract_headers, parse_header
+from pkgvault.sources.rpm_headers import encode_header, extract_headers, header_bytes, parse_header
 from pkgvault.sources.store_responses import parse_store_responses
 from tests.conftest import assert_same_rows, spark_rows, tables_dir
 
@@ -181,3 +181,20 @@ def test_misses_of_two_lists_for_one_architecture_count_once(spark):
                             spark.createDataFrame(lists, schemas.RAW["change_lists"]),
                             spark.createDataFrame([], schemas.RAW["blob_store"]))
     assert [r.n_missing for r in gated.collect()] == [1]
+
+
+def test_repeated_keys_in_response_bodies_are_accepted(spark):
+    bodies = {'[{"file_name":"a.rpm","size":1,"size":2}]': ("found", "a.rpm"),
+              '[{"file_name":"a.rpm","file_name":"b.rpm"}]': ("found", "b.rpm"),
+              '[{"file_name":"a.rpm"}, 5]': ("found", "a.rpm"), "[{'file_name':'a.rpm'}]": ("invalid", None),
+              '["{\\"file_name\\":\\"a.rpm\\"}"]': ("invalid", None), "[null]": ("invalid", None)}
+    rows = spark.createDataFrame([("h", b) for b in bodies], "sha1 string, body string")
+    assert {r.body: (r.state, r.fullname) for r in parse_store_responses(rows).collect()} == bodies
+
+
+def test_parser_receives_only_the_headers(spark):
+    package = encode_header("big", "1", "2", 3, ["big", "x"], ["y"])
+    rows = spark.createDataFrame(
+        [(package + bytes(5_000_000),), (package,), (package[:-1],), (b"",), (None,)], "content binary")
+    found = [r.part and bytes(r.part) for r in rows.select(header_bytes("content").alias("part")).collect()]
+    assert found == [package, package, None, None, None]
