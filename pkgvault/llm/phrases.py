@@ -6,10 +6,11 @@ within its piece of text, in five columns. Only these longest windows are counte
 A ROLLUP over the columns then adds up the counts of all shorter phrases, as a phrase
 occurs as often as all windows that begin with it.
 
-Most windows are cut short before they are counted. A phrase can't be frequent if it
-holds a pair of words that isn't, so windows end before such pairs. Which pairs may be
-frequent comes from a first pass that counts hashed pairs in a table of fixed size.
-Pairs that share a place there only make windows longer than needed: counts stay exact.
+Most windows are cut short before they are counted: a phrase that begins with a rare
+one is rare itself. Which phrases may be frequent is known from two earlier passes that
+count hashed phrases in tables of fixed size, first words and pairs, then phrases made of
+frequent pairs. Those that share a place in a table only make windows longer than needed:
+counts stay exact.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pkgvault.session import cut_lineage, ship_package
+from pkgvault.session import fresh_path, ship_package
 
 #: Words in the longest phrase, and so window columns.
 LONGEST = 5
@@ -33,7 +34,9 @@ MIN_COUNT = 100
 #: A phrase goes if a longer one around it occurs at least this often, in percent of it.
 ABSORBED_PERCENT = 100
 TOP = 2000
-#: Places for hashed pairs, as a power of two. The filter that tasks get has one bit each.
+#: Places for hashed phrases, as a power of two. The filters that tasks get have one bit
+#: each. Once most places are shared by ``MIN_COUNT`` phrases they no longer cut windows,
+#: which then take more space, so corpora of many billions of words want more places.
 PLACE_BITS = 25
 BLOCK_BITS = 16
 #: Bytes of text split at a time, and windows counted at a time.
@@ -47,11 +50,30 @@ CHARACTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r\t",
                              b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10 + b" ")
 
 
+def mix(hashes: np.ndarray, following: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of words, or of phrases and the word ``following`` each."""
+    following = np.uint64(0) if following is None else following + np.uint64(1)
+    mixed = hashes * np.uint64(0x9E3779B97F4A7C15) + following * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def place(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - PLACE_BITS)
+
+
+def may_be_frequent(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    at = place(hashes)
+    return (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
 class Vocabulary(dict):
-    """Numbers a language's words in order of appearance; a break is 0, no word is 1."""
+    """Numbers a language's words in order of appearance; a break is 0, no word is 1.
 
-    def __init__(self, language: str, bits: np.ndarray | None = None):
-        self.language, self.seed, self.bits = language, crc32(language.encode() + b"\0"), bits
+    ``filters`` holds bits for words and pairs, then for longer phrases, or fewer.
+    """
+
+    def __init__(self, language: str, filters: tuple[np.ndarray, ...] = ()):
+        self.language, self.seed, self.filters = language, crc32(language.encode() + b"\0"), filters
         self.words: list[bytes] = []
         self.hash, self.often = np.zeros(0, np.uint64), np.zeros(0, bool)
         self[BREAK], self[b""]
@@ -64,30 +86,38 @@ class Vocabulary(dict):
     def number(self, tokens: list[bytes]) -> np.ndarray:
         """Numbers of ``tokens``, whose hashes are alike in every task."""
         ids = np.fromiter(map(self.__getitem__, tokens), np.int32, len(tokens))
-        new = np.fromiter((crc32(w, self.seed) for w in self.words[len(self.hash):]), np.uint64)
+        new = mix(np.fromiter((crc32(w, self.seed) for w in self.words[len(self.hash):]), np.uint64))
         self.hash = np.concatenate((self.hash, new))
-        if self.bits is not None:
-            self.often = np.concatenate((self.often, self.may_be_frequent(new)))
+        if self.filters:
+            self.often = np.concatenate((self.often, may_be_frequent(new, self.filters[0])))
             self.often[:2] = False
         return ids
 
-    def may_be_frequent(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
-        at = place(first, second)
-        return (self.bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+    def phrases(self, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per length from 2, where phrases start in ``ids`` that the filters don't rule
+        out, and their hashes. A phrase needs frequent pairs and a frequent beginning."""
+        real = self.often[ids]
+        at = np.flatnonzero(real[:-1] & real[1:])
+        hashes = mix(self.hash[ids[at]], self.hash[ids[at + 1]])
+        kept = may_be_frequent(hashes, self.filters[0])
+        at, hashes = at[kept], hashes[kept]
+        pairs = np.zeros(len(ids) + LONGEST, bool)
+        pairs[at] = True
+        yield 2, at, hashes
+        for length in range(3, LONGEST + 1):
+            at, hashes = (x[pairs[at + length - 2]] for x in (at, hashes))
+            hashes = mix(hashes, self.hash[ids[at + length - 1]])
+            for bits in self.filters[1:]:
+                kept = may_be_frequent(hashes, bits)
+                at, hashes = at[kept], hashes[kept]
+            yield length, at, hashes
 
     def is_full(self) -> bool:
         return len(self.words) > MAX_VOCABULARY
 
 
-def place(first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
-    """Places of words, or of pairs of words, by their hashes."""
-    second = np.uint64(0) if second is None else second + np.uint64(1)
-    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F)
-    return ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - PLACE_BITS)
-
-
 def split_texts(batches: Iterator[pa.RecordBatch], live: dict[str, Vocabulary],
-                bits: np.ndarray | None = None) -> Iterator[tuple[Vocabulary, np.ndarray]]:
+                filters: tuple[np.ndarray, ...] = ()) -> Iterator[tuple[Vocabulary, np.ndarray]]:
     """Word numbers of all texts, with breaks around pieces, a block of texts of one
     language at a time. A full vocabulary leaves ``live`` once its block is done."""
     for batch in batches:
@@ -99,7 +129,7 @@ def split_texts(batches: Iterator[pa.RecordBatch], live: dict[str, Vocabulary],
             cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(found)]
             for a, b in zip(cuts, cuts[1:]):
                 if language not in live:
-                    live[language] = Vocabulary(language, bits)
+                    live[language] = Vocabulary(language, filters)
                 words = live[language]
                 block = BREAK.join([b"", *found[a:b], b""]).translate(CHARACTERS)
                 yield words, words.number(block.replace(BREAK, b" " + BREAK + b" ").split())
@@ -107,33 +137,29 @@ def split_texts(batches: Iterator[pa.RecordBatch], live: dict[str, Vocabulary],
                     del live[language]
 
 
-def frequent_places(docs: DataFrame, min_count: int) -> np.ndarray:
-    """One bit per place: whether the words and pairs that hash there reach
-    ``min_count``. A place's count ends there, so it needs few bytes."""
+def frequent_places(docs: DataFrame, min_count: int, filters: tuple[np.ndarray, ...] = ()) -> np.ndarray:
+    """One bit per place: whether the phrases that hash there reach ``min_count``, those
+    of one and two words without ``filters`` and longer ones with the filter for these.
+    A place's count ends there, so it needs few bytes."""
     kind = np.min_scalar_type(2 * min_count)
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, live = np.zeros(1 << PLACE_BITS, kind), {}
-        singles: dict[str, np.ndarray] = {}
 
-        def add(places: np.ndarray, n: np.ndarray) -> None:
+        def add(hashes: np.ndarray) -> None:
+            places, n = np.unique(place(hashes), return_counts=True)
             counts[places] = np.minimum(counts[places] + np.minimum(n, min_count), min_count)
 
-        def add_singles(words: Vocabulary) -> None:
-            places, owner = np.unique(place(words.hash), return_inverse=True)
-            add(places, np.bincount(owner, singles.pop(words.language), len(places)))
-
-        for words, ids in split_texts(batches, live):
-            n = np.bincount(ids, minlength=len(words.words))
-            before = singles.get(words.language, n[:0])
-            n[:len(before)] += before
-            singles[words.language] = n
-            pair = np.flatnonzero((ids[:-1] != 0) & (ids[1:] != 0))
-            add(*np.unique(place(words.hash[ids[pair]], words.hash[ids[pair + 1]]), return_counts=True))
-            if words.is_full():
-                add_singles(words)
-        for words in live.values():
-            add_singles(words)
+        for words, ids in split_texts(batches, live, shared.value):
+            if words.filters:
+                for length, _, hashes in words.phrases(ids):
+                    if length > 2:
+                        add(hashes)
+            else:
+                add(words.hash[ids])
+                pair = np.flatnonzero((ids[:-1] != 0) & (ids[1:] != 0))
+                add(mix(words.hash[ids[pair]], words.hash[ids[pair + 1]]))
         used = np.flatnonzero(counts)
         blocks, starts = np.unique(used >> BLOCK_BITS, return_index=True)
         inside = (used & ((1 << BLOCK_BITS) - 1)).astype(np.uint16)
@@ -159,22 +185,19 @@ def count_windows(docs: DataFrame, min_count: int) -> DataFrame:
     """Padded windows and how often they occur: ``lang``, ``w1`` to ``w5`` and ``n``.
 
     ``docs`` has ``lang`` and ``text`` (binary), neither null. A window is padded with
-    empty words after its piece's end, or from where a pair begins that is too rare to
-    be in a phrase. One that starts with a rare word is empty throughout.
+    empty words after its piece's end and from where it is too rare to be a phrase. One
+    that starts with a rare word is empty throughout.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_places(docs, min_count))
+    short = frequent_places(docs, min_count)
+    filters = short, frequent_places(docs, min_count, (short,))
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def windows(words: Vocabulary, ids: np.ndarray) -> np.ndarray:
-        real = words.often[ids]
-        pairs = np.flatnonzero(real[:-1] & real[1:])
-        goes_on = np.zeros(len(ids) + LONGEST, bool)  # to the next word
-        goes_on[pairs] = words.may_be_frequent(words.hash[ids[pairs]], words.hash[ids[pairs + 1]])
-        following = np.append(ids, np.ones(LONGEST, np.int32))
-        columns, reach = [np.where(real, ids, 1)], np.ones(len(ids), bool)
-        for i in range(1, LONGEST):
-            reach = reach & goes_on[i - 1:i - 1 + len(ids)]
-            columns.append(np.where(reach, following[i:i + len(ids)], 1))
-        return np.stack(columns)[:, ids != 0]
+        columns = np.ones((LONGEST, len(ids)), np.int32)
+        columns[0] = np.where(words.often[ids], ids, 1)
+        for length, at, _ in words.phrases(ids):
+            columns[length - 1, at] = ids[at + length - 1]
+        return columns[:, ids != 0]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         live, waiting = {}, defaultdict(list)
@@ -203,28 +226,28 @@ def count_windows(docs: DataFrame, min_count: int) -> DataFrame:
 
 
 def phrase_counts(windows: DataFrame) -> DataFrame:
-    """``lang``, ``words`` and ``n`` of every phrase that windows begin with; the
-    phrase without words holds the number of all words."""
+    """``lang``, ``length``, ``words`` and ``n`` of every phrase that windows begin
+    with; the one of length 0 holds the number of all words."""
     words = F.array_compact(F.array(*COLUMNS))
     return (windows.rollup("lang", *COLUMNS).agg(F.sum("n").alias("n"))
-            .select("lang", words.alias("words"), "n")
-            .where("lang is not null and (size(words) = 0 or element_at(words, -1) <> '')"))
+            .select("lang", F.size(words).alias("length"), words.alias("words"), "n")
+            .where("lang is not null and (length = 0 or element_at(words, -1) <> '')"))
 
 
 def score_phrases(counts: DataFrame, *, min_count: int = MIN_COUNT, absorbed_percent: int = ABSORBED_PERCENT,
                   top: int = TOP) -> DataFrame:
     """The best phrases per language from :func:`phrase_counts`; see :func:`mine_phrases`."""
     joined = lambda words: F.array_join(words, " ")
-    totals = counts.where("size(words) = 0").select("lang", F.col("n").alias("total"))
-    known = counts.where((F.size("words") > 0) & (F.col("n") >= min_count))
+    totals = counts.where("length = 0").select("lang", F.col("n").alias("total"))
+    known = counts.where((F.col("length") > 0) & (F.col("n") >= min_count))
     parts = known.select("lang", joined("words").alias("part"), F.col("n").alias("n_part"))
-    phrases = known.where("size(words) > 1")
-    shorter = F.explode(F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)")))
-    around = (phrases.where("size(words) > 2").select("lang", shorter.alias("words"), "n")
+    phrases = known.where("length > 1")
+    shorter = F.explode(F.array(F.expr("slice(words, 1, length - 1)"), F.expr("slice(words, 2, length - 1)")))
+    around = (phrases.where("length > 2").select("lang", shorter.alias("words"), "n")
               .groupBy("lang", joined("words").alias("phrase")).agg(F.max("n").alias("around")))
     cuts = phrases.select("lang", joined("words").alias("phrase"), F.col("n").alias("a"), F.explode(F.expr(
-        "transform(sequence(1, size(words) - 1), k -> struct(k, array_join(slice(words, 1, k), ' ') as first,"
-        " array_join(slice(words, k + 1, size(words)), ' ') as rest))")).alias("cut")).select("*", "cut.*")
+        "transform(sequence(1, length - 1), k -> struct(k, array_join(slice(words, 1, k), ' ') as first,"
+        " array_join(slice(words, k + 1, length), ' ') as rest))")).alias("cut")).select("*", "cut.*")
     # Decimals, as the products may pass 64 bits
     score = F.expr("(cast(a as decimal(19, 0)) * cast(total as decimal(19, 0)) * 1000)"
                    " div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))")
@@ -259,5 +282,9 @@ def mine_phrases(docs: DataFrame, *, min_count: int = MIN_COUNT, absorbed_percen
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counts = phrase_counts(count_windows(texts, min_count)).where(f"size(words) = 0 or n >= {int(min_count)}")
-    return score_phrases(cut_lineage(counts), min_count=min_count, absorbed_percent=absorbed_percent, top=top)
+    # One folder per length, so Spark knows that the totals of length 0 are few rows
+    path = fresh_path(docs.sparkSession, "phrase-counts")
+    (phrase_counts(count_windows(texts, min_count)).where(f"length = 0 or n >= {int(min_count)}")
+     .write.partitionBy("length").parquet(path))
+    counts = docs.sparkSession.read.schema("lang string, words array<string>, n long, length int").parquet(path)
+    return score_phrases(counts, min_count=min_count, absorbed_percent=absorbed_percent, top=top)

@@ -72,7 +72,7 @@ def test_full_vocabularies_are_given_up(monkeypatch):
     split = [[v.words[i] for i in ids] for v, ids in phrases.split_texts(iter([batch]), live)]
     end = phrases.BREAK
     assert split == [[end, b"in", b"new", b"york", end, b"(now", end], [end, b"new", b"york", end, end]]
-    assert list(live) == ["en"] and live["en"].words[2:] == [b"new", b"york"]
+    assert not live
 
 
 def test_large_counts_are_exact(spark):
@@ -80,8 +80,8 @@ def test_large_counts_are_exact(spark):
     counts = {("en", ()): 9 * 10**15, ("en", ("a",)): 7 * 10**12 + 1, ("en", ("b",)): 3 * 10**12 + 7,
               ("en", ("a", "b")): 10**12 + 3, ("en", ("c",)): 10**13, ("en", ("b", "c")): 2 * 10**12 + 1,
               ("en", ("a", "b", "c")): 10**12 + 1}
-    table = spark.createDataFrame([(k[0], list(k[1]), n) for k, n in counts.items()],
-                                  "lang string, words array<string>, n long")
+    table = spark.createDataFrame([(k[0], len(k[1]), list(k[1]), n) for k, n in counts.items()],
+                                  "lang string, length int, words array<string>, n long")
     words = defaultdict(int, {k: n for k, n in counts.items() if k[1]})
     assert sorted(map(tuple, score_phrases(table).collect())) == ranked(words, {"en": 9 * 10**15}, 100, 2000)
 
