@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pkgvault.operators import audits as A
 from pkgvault.operators import builds as B
 from pkgvault.operators import deps as D
+from pkgvault.operators import failures as Y
 from pkgvault.operators import index as X
 from pkgvault.operators import model as M
 from pkgvault.operators import publish as P
@@ -422,6 +423,17 @@ def rebuild_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rebuild_flips(_outcomes(_t(spark, tables_dir)))
 
 
+def failure_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed builds by the cause they share with others."""
+    t = _t(spark, tables_dir)
+    return Y.failure_signatures(_outcomes(t), t.build_artifacts, t.blob_store)
+
+
+def build_failure_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days with a steady build failure rate per platform."""
+    return Y.build_failure_shifts(_outcomes(_t(spark, tables_dir)))
+
+
 def extract_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header fields of every package file."""
     return parse_headers(_t(spark, tables_dir).build_artifacts)
