@@ -226,7 +226,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def labelled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for texts in batches:
-            texts = texts.fillna("").tolist()
+            # Fractions and other numeric signs are word characters, but not letters.
+            texts = [t if any(map(str.isalpha, t)) else "" for t in texts.fillna("")]
             sizes = np.cumsum([len(t) for t in texts]) // TEXT_BLOCK
             cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
             shares = np.concatenate([model.label(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]

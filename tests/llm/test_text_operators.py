@@ -79,6 +79,23 @@ def test_quality_threshold_follows_unseen_trusted_text(spark):
     assert max(r.ratio for r in judged if r.doc_id >= 300) > -0.15
 
 
+@pytest.mark.parametrize("size", [40, 400])
+def test_few_wrong_labels_change_no_quality_verdict(spark, size):
+    rng = np.random.default_rng(6)
+    common, rare = PROSE.split(), [f"r{i}" for i in range(300)]
+    # Made up: good texts, and bad ones in which every third word is unknown to good ones.
+    text = lambda bad: " ".join(rng.choice(rare if bad and i % 3 == 0 else common) for i in range(80))
+    rows = [(i, text(i >= size), None, None, None) for i in range(size + size // 5)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    # One bad document among those left out of the count
+    ids = table.selectExpr("doc_id", "pmod(xxhash64(doc_id, 1), 4) = 0 as left_out")
+    wrong = ids.where(f"doc_id >= {size} and left_out").orderBy("doc_id").limit(max(1, size // 100)).select("doc_id")
+    right = table.where(f"doc_id < {size}").select("doc_id")
+    kept = [{r.doc_id for r in quality.judge_quality(table, trusted).where("quality.kept").collect()}
+            for trusted in (right, right.unionByName(wrong))]
+    assert kept[0] == kept[1] and len([i for i in kept[0] if i >= size]) == 0 and len(kept[0]) > 0.9 * size
+
+
 def test_language_of_mixed_text(spark, docs, empty):
     spoken = {"en": "the cat and the dog were with that man in this house of his",
               "de": "der hund und die katze waren mit dem mann nicht in diesem haus"}
@@ -88,9 +105,9 @@ def test_language_of_mixed_text(spark, docs, empty):
     asked = spark.createDataFrame([
         (1, "the man and the house", None, None, None), (2, "die katze und der hund " * 500, None, None, None),
         (3, "the dog with the cat und der mann", None, None, None), (4, "12 34 !", None, None, None),
-        (5, None, None, None, None)], SCHEMA)
+        (5, None, None, None, None), (6, "\u00bd \u00b2 \u2460", None, None, None)], SCHEMA)
     found = {r.doc_id: r.language for r in language.identify_language(asked, model).collect()}
-    assert [found[i].lang for i in range(1, 6)] == ["en", "de", "en", "und", "und"]
+    assert [found[i].lang for i in range(1, 7)] == ["en", "de", "en", "und", "und", "und"]
     assert found[3].shares["de"] > 0.2 and all(0 <= x.score <= 1 for x in found.values())
     nothing = language.fit_language_model(empty)
     assert {r.language.lang for r in language.identify_language(docs, nothing).collect()} == {"und"}
