@@ -3,8 +3,9 @@
 Data vectors are dealt to cells by their nearest pivot. In each cell a cover
 tree is built over the data and another over the queries that may find
 something there. Both are walked together: for vectors q and r in balls around
-a and b with radii s and t, <q, r> is at most <a, b> + s|b| + t|a| + st. A pair
-of nodes is skipped if this falls below the worst kth score of its queries.
+a and b with radii s and t, <q, r> is at most <a, b> + s|b| + t|q|. A pair of
+nodes is skipped if this falls below the worst kth score of its queries. How
+much is skipped depends on the vectors: clusters are, evenly spread ones aren't.
 
 The pivots and a first lower bound for every query come from a bounded sample of
 the data. They decide how much is skipped, never what is found: every data
@@ -23,10 +24,15 @@ from pyspark.sql import functions as F
 from pkgvault.session import ship_package
 
 SAMPLE_VECTORS = 4096
+#: Pivots for up to so many vectors each, but no fewer and no more than these.
+CELL_VECTORS = 5_000
 CELLS = 32
+MOST_CELLS = 512
 #: Data vectors and queries that one task's group holds on average, at most.
 GROUP_VECTORS = 20_000
+#: A node of more vectors has children, up to so many.
 LEAF = 256
+FAN_OUT = 16
 
 
 def whole_number_vector(vector: Column, scale: int = 64) -> Column:
@@ -38,46 +44,47 @@ def whole_number_vector(vector: Column, scale: int = 64) -> Column:
 
 
 def farthest_first(x: np.ndarray, count: int) -> np.ndarray:
-    """Rows of ``x`` picked one by one, each farthest from those before."""
+    """Numbers of rows of ``x`` picked one by one, each farthest from those before."""
     chosen, gap = [0], np.full(len(x), np.inf)
     while len(chosen) < min(count, len(x)):
         gap = np.minimum(gap, ((x - x[chosen[-1]]) ** 2).sum(1))
         if not gap.max():
             break
         chosen.append(int(gap.argmax()))
-    return x[chosen]
+    return np.array(chosen)
 
 
 class CoverNode:
     """Rows ``rows`` of ``x``, all within ``radius`` of ``centre``.
 
-    Children's centres are members that lie more than half the radius apart,
-    and every row goes to a child that covers it within half the radius.
+    Children's centres are picked farthest first, so they lie at least as far apart as
+    any row lies from its own. Every row goes to the child with the nearest centre.
     """
 
     def __init__(self, x: np.ndarray, rows: np.ndarray, centre: int):
         self.rows, self.centre = rows, x[centre]
+        members = x[rows]
         self.norm = float(np.sqrt(self.centre @ self.centre))
-        gap = np.sqrt(((x[rows] - self.centre) ** 2).sum(1))
-        self.radius = float(gap.max(initial=0))
+        self.reach = float(np.sqrt((members * members).sum(1).max(initial=0)))  # largest norm
+        self.radius = float(np.sqrt(((members - self.centre) ** 2).sum(1).max(initial=0)))
         self.children: list[CoverNode] = []
-        if len(rows) <= LEAF or not self.radius:
-            return
-        left = rows[np.argsort(gap, kind="stable")]
-        parts = []
-        while len(left):
-            near = ((x[left] - x[left[0]]) ** 2).sum(1) <= (self.radius / 2) ** 2
-            parts.append((left[near], left[0]))
-            left = left[~near]
-            if len(parts) >= 16 and len(left):  # vectors too spread out to cover: stop splitting
-                return
-        if len(parts) > 1:
-            self.children = [CoverNode(x, rows, centre) for rows, centre in parts]
+        if len(rows) > LEAF and self.radius:
+            chosen = farthest_first(members, FAN_OUT)
+            owner = ((members[chosen] ** 2).sum(1) - 2 * members @ members[chosen].T).argmin(1)
+            self.children = [CoverNode(x, rows[owner == i], rows[c]) for i, c in enumerate(chosen)]
+
+
+def most_similar(q: CoverNode, r: CoverNode) -> float:
+    """No inner product between members of ``q`` and ``r`` is larger."""
+    between = q.centre @ r.centre
+    # The margin covers rounding in radii and norms; scores themselves are exact.
+    return min(between + q.radius * r.norm + r.radius * q.reach, between + r.radius * q.norm + q.radius * r.reach) + 1e-3
 
 
 def search_trees(queries: np.ndarray, floor: np.ndarray, data: np.ndarray, ids: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Best ``k`` (scores, ids) in ``data`` per query; ties to smaller ids.
+                 k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Best ``k`` (scores, ids) in ``data`` per query, ties to smaller ids, and the
+    number of node pairs skipped.
 
     ``floor`` holds scores that each query is known to reach ``k`` times.
     Missing results have score -inf.
@@ -88,11 +95,11 @@ def search_trees(queries: np.ndarray, floor: np.ndarray, data: np.ndarray, ids:
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
     worst = floor.astype(float).copy()
     pairs = [(CoverNode(queries, np.arange(len(queries)), 0), CoverNode(data, np.arange(len(data)), 0))]
+    skipped = 0
     while pairs:
         q, r = pairs.pop()
-        # The margin covers rounding in radii and norms; scores themselves are exact.
-        bound = q.centre @ r.centre + q.radius * r.norm + r.radius * q.norm + q.radius * r.radius + 1e-3
-        if bound < worst[q.rows].min():
+        if most_similar(q, r) < worst[q.rows].min():
+            skipped += 1
             continue
         if r.children and (not q.children or r.radius >= q.radius):
             # The most promising child is visited first and raises the bar for the others.
@@ -106,7 +113,7 @@ def search_trees(queries: np.ndarray, floor: np.ndarray, data: np.ndarray, ids:
             scores[q.rows] = np.take_along_axis(all_scores, best, 1)
             found[q.rows] = np.take_along_axis(all_ids, best, 1)
             worst[q.rows] = np.maximum(worst[q.rows], scores[q.rows, -1])
-    return scores, found
+    return scores, found, skipped
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -131,9 +138,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     schema = "query_id long, rank int, vec_id long, score long"
     if not total or not n_queries or not sample.size:
         return spark.createDataFrame([], schema)
-    pivots = farthest_first(sample, CELLS)
-    # Of equal data, each cell is cut into so many groups; likewise its queries.
-    data_groups, query_groups = (-(-n // GROUP_VECTORS) for n in (total, n_queries))
+    pivots = sample[farthest_first(sample, min(max(CELLS, total // CELL_VECTORS), MOST_CELLS))]
+    query_groups = -(-n_queries // GROUP_VECTORS)
 
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,10 +148,13 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
             yield pd.DataFrame({"cell": gap.argmin(1), "gap": np.sqrt(gap.min(1, initial=np.inf))})
 
     dealt = rows.withColumn("near", F.pandas_udf(nearest, "cell int, gap double")("vector"))
-    radius = {r["cell"]: r["radius"] for r in
-              dealt.groupBy("near.cell").agg(F.max("near.gap").alias("radius")).collect()}
-    cells = np.array(sorted(radius))
-    radii, centres = np.array([radius[c] for c in cells]), pivots[cells]
+    held = {r["cell"]: r for r in dealt.groupBy("near.cell").agg(
+        F.max("near.gap").alias("radius"), F.count("*").alias("n")).collect()}
+    cells = np.array(sorted(held))
+    radii, centres = np.array([held[c]["radius"] for c in cells]), pivots[cells]
+    # A cell of many alike vectors is cut into groups that tasks can hold.
+    groups = F.array(*[F.lit(-(-held[c]["n"] // GROUP_VECTORS) if c in held else 1) for c in range(len(pivots))])
+    groups_of = lambda cell: F.get(groups, cell)
     centre_norms = np.sqrt((centres ** 2).sum(1))
 
     def routed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -163,10 +172,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     queries = (rows.where(is_query)
                .withColumn("route", F.pandas_udf(routed, "floor double, cells array<int>")("vector"))
                .select("vec_id", "vector", "route.floor", F.explode("route.cells").alias("cell"))
-               .select("*", F.explode(F.sequence(F.lit(0), F.lit(data_groups - 1))).alias("part"),
+               .select("*", F.explode(F.sequence(F.lit(0), groups_of(F.col("cell")) - 1)).alias("part"),
                        F.pmod(F.xxhash64("vec_id"), F.lit(query_groups)).cast("int").alias("block")))
     data = dealt.select("vec_id", "vector", "near.cell",
-                        F.pmod(F.xxhash64("vec_id"), F.lit(data_groups)).cast("int").alias("part"),
+                        F.pmod(F.xxhash64("vec_id"), groups_of(F.col("near.cell"))).cast("int").alias("part"),
                         F.explode(F.sequence(F.lit(0), F.lit(query_groups - 1))).alias("block"))
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -174,7 +183,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
         if not len(asked) or not len(held):
             return empty
         # One more than k, as the query itself may be among the results.
-        scores, ids = search_trees(np.stack(asked["vector"].to_numpy()), asked["floor"].to_numpy(),
+        scores, ids, _ = search_trees(np.stack(asked["vector"].to_numpy()), asked["floor"].to_numpy(),
                                    np.stack(held["vector"].to_numpy()), held["vec_id"].to_numpy(), k + 1)
         who = np.repeat(asked["vec_id"].to_numpy(), k + 1)
         real = np.isfinite(scores.ravel()) & (ids.ravel() != who)

@@ -230,6 +230,34 @@ def test_top_k_equals_brute_force(spark):
         assert found[q] == [(i, -s) for s, i in order]
 
 
+def test_trees_skip_other_clusters():
+    rng = np.random.default_rng(8)
+    centres = rng.normal(0, 300, (40, 16))
+    data = np.floor(centres[rng.integers(0, 40, 8000)] + rng.normal(0, 5, (8000, 16)))
+    ids, asked = rng.permutation(8000), data[:700]
+    scores, found, skipped = vectors.search_trees(asked, np.full(700, -np.inf), data, ids, 5)
+    exact = asked @ data.T
+    best = np.lexsort((np.broadcast_to(ids, exact.shape), -exact))[:, :5]
+    assert (scores == np.take_along_axis(exact, best, 1)).all() and (found == ids[best]).all()
+    assert skipped > 100
+
+
+def test_all_embeddings_searched(spark, tmp_path):
+    """The job scales by 64 and leaves out vectors with nulls and non-finite parts."""
+    rng = np.random.default_rng(9)
+    parts = [[float(c) for c in v] for v in rng.normal(0, 1, (90, 4))]
+    parts[7][2], parts[8][0], parts[9][1], parts[20] = None, float("nan"), float("inf"), None
+    table = spark.createDataFrame([(i, v, i) for i, v in enumerate(parts)], "vec_id long, embedding array<float>, score int")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    kept = {i: [math.floor(64 * float(np.float32(c))) for c in v] for i, v in enumerate(parts)
+            if v and all(c is not None and math.isfinite(c) for c in v)}
+    expected = []
+    for q in (i for i in kept if i % 20 == 0):
+        ranked = sorted((-sum(a * b for a, b in zip(kept[q], v)), i) for i, v in kept.items() if i != q)
+        expected += [(q, n, i, -s) for n, (s, i) in enumerate(ranked[:20], 1)]
+    assert sorted(map(tuple, jobs.most_similar_vectors(spark, str(tmp_path)).collect())) == expected
+
+
 def test_backoff_scores(docs, empty):
     texts = [r.text for r in docs.collect()]
     split = [words_of((t or "").lower()) for t in texts]
