@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pkgvault import schemas
 from pkgvault.operators import builds as B
 from pkgvault.operators import index as X
+from pkgvault.operators import projects as J
 from pkgvault.operators import publish as P
 from pkgvault.operators import releases as L
 from pkgvault.operators import revert as R
@@ -122,15 +123,16 @@ def guarded_publish_run(spark: SparkSession, requests: DataFrame, change_lists:
             "journal": journal}
 
 
-def _draft(spark: SparkSession, packages: DataFrame, chosen: str, token: str, kind: str,
-           keys: list[str], out_dir: str, run_id: str | None) -> DataFrame:
-    """Write ``packages``, and the ``token`` of the ``chosen`` ones as lists."""
+def _draft(spark: SparkSession, packages: DataFrame, keys: list[str], out_dir: str, run_id: str | None,
+           **lists: tuple[str, str]) -> DataFrame:
+    """Write ``packages`` and lists per ``keys``: each of ``lists`` names a kind of list,
+    the column whose values it holds and the packages that are on it."""
     tag = _tag(run_id)
     packages = spark.read.schema(packages.schema).parquet(
         write_committed(packages, os.path.join(out_dir, "packages"), tag=tag))
-    tokens = packages.where(chosen).select(*keys, F.col(token).alias("token"))
-    write_committed(tokens, os.path.join(out_dir, kind),
-                    lambda df, path: write_draft_lists(df, path, keys), tag=tag)
+    for kind, (token, chosen) in lists.items():
+        write_committed(packages.where(chosen).select(*keys, F.col(token).alias("token")), os.path.join(out_dir, kind),
+                        lambda df, path: write_draft_lists(df, path, keys), tag=tag)
     return packages
 
 
@@ -138,16 +140,24 @@ def promotion_run(spark: SparkSession, index_rows: DataFrame, out_dir: str,
                   run_id: str | None = None) -> DataFrame:
     """Find the testing packages that can be released together and write their hashes
     as ``new`` lists per tree, repository and architecture under ``out_dir/new``."""
-    return _draft(spark, L.promotable_packages(index_rows), "promotable", "sha1", "new",
-                  L.RELEASE_GROUP, out_dir, run_id)
+    return _draft(spark, L.promotable_packages(index_rows), L.RELEASE_GROUP, out_dir, run_id,
+                  new=("sha1", "promotable"))
 
 
 def retire_superseded_run(spark: SparkSession, index_rows: DataFrame, out_dir: str,
                           run_id: str | None = None) -> DataFrame:
     """Find the package files that newer versions supersede and write their names as
     ``old`` lists per tree, repository, channel and architecture under ``out_dir/old``."""
-    return _draft(spark, L.superseded_packages(index_rows), "true", "fullname", "old",
-                  schemas.GROUP_KEY, out_dir, run_id)
+    return _draft(spark, L.superseded_packages(index_rows), schemas.GROUP_KEY, out_dir, run_id,
+                  old=("fullname", "true"))
+
+
+def draft_updates_run(spark: SparkSession, builds: DataFrame, packages: DataFrame, index_rows: DataFrame,
+                      catalog: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
+    """Draft the lists that bring the latest builds into testing: hashes to add under
+    ``out_dir/new`` and file names to remove under ``out_dir/old``."""
+    return _draft(spark, J.draft_updates(builds, packages, index_rows, catalog), J.TARGET, out_dir, run_id,
+                  new=("sha1", "op = 'add'"), old=("fullname", "op = 'remove'"))
 
 
 def rollback_run(spark: SparkSession, catalog: DataFrame, journal: DataFrame,

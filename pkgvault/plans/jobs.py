@@ -19,12 +19,13 @@ from pkgvault.operators import deps as D
 from pkgvault.operators import failures as Y
 from pkgvault.operators import index as X
 from pkgvault.operators import model as M
+from pkgvault.operators import projects as J
 from pkgvault.operators import publish as P
 from pkgvault.operators import revert as R
 from pkgvault.operators import sketches as S
 from pkgvault.plans import entrypoints as E
 from pkgvault.schemas import GROUP_KEY
-from pkgvault.session import fresh_path
+from pkgvault.session import cut_lineage, fresh_path
 from pkgvault.sources import Tables
 from pkgvault.sources import change_lists as C
 from pkgvault.sources.files import read_catalog, write_catalog
@@ -423,6 +424,31 @@ def rebuild_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rebuild_flips(_outcomes(_t(spark, tables_dir)))
 
 
+def _packages(t: Tables) -> DataFrame:
+    # Read several times by the jobs below; payloads should be parsed once.
+    return cut_lineage(B.delivered_packages(t.build_artifacts))
+
+
+def draft_updates_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that bring each project's latest build into testing."""
+    t = _t(spark, tables_dir)
+    return E.draft_updates_run(spark, _outcomes(t), _packages(t), _index_rows(t), t.repo_catalog,
+                               fresh_path(spark, "draft_updates_run"))
+
+
+def stale_rebuild_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wave in which each project must be rebuilt, if at all."""
+    t = _t(spark, tables_dir)
+    return J.rebuild_waves(_outcomes(t), _packages(t))
+
+
+def build_break_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes between a failed build and the last good one of its project."""
+    t = _t(spark, tables_dir)
+    return J.build_break_suspects(_outcomes(t), _packages(t), A.matched_media(t.build_media, t.repo_endpoints),
+                                  t.publish_journal, t.blob_store)
+
+
 def failure_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed builds by the cause they share with others."""
     t = _t(spark, tables_dir)
