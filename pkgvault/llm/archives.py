@@ -31,7 +31,7 @@ ARC_FIELDS = {
 MIN_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-ARC_SCHEMA = ("url string, ip string, archived_at string, content_type string, "
+ARC_SCHEMA = ("url string, ip string, archived_at string, content_type string, place string, "
               "http_header binary, payload binary")
 WARC_SCHEMA = ("record_id string, record_type string, target_uri string, warc_date string, "
                "refers_to string, payload_digest string, header map<string,string>, "
@@ -76,8 +76,9 @@ def parse_arc(data: _Bytes) -> Iterator[tuple]:
 
     Fields are counted from the right, since URLs may hold spaces. Lines that
     aren't headers are skipped, which finds the next record after a damaged one.
+    ``place`` is the record's number in the file.
     """
-    fields = ARC_FIELDS[1]
+    fields, number = ARC_FIELDS[1], 0
     while (line := data.line()) is not None:
         parts = line.decode("utf-8", "replace").rstrip("\r").rsplit(" ", len(fields) - 1)
         if line.startswith(b"filedesc://"):
@@ -87,7 +88,8 @@ def parse_arc(data: _Bytes) -> Iterator[tuple]:
         elif len(parts) == len(fields) and parts[-1].isdigit():
             record = dict(zip(fields, parts))
             header, payload = _split_http(data.take(int(record["length"])))
-            yield (record["url"], record["ip"], record["date"], record["content_type"], header, payload)
+            number += 1
+            yield (record["url"], record["ip"], record["date"], record["content_type"], str(number), header, payload)
 
 
 def parse_warc(data: _Bytes) -> Iterator[tuple]:
@@ -141,8 +143,10 @@ def _read(spark: SparkSession, path: str, parse: Callable[[_Bytes], Iterator[tup
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the gzip ARC files (version 1 or 2) under ``path``."""
-    return _read(spark, path, parse_arc, ARC_SCHEMA)
+    """Records of the gzip ARC files (version 1 or 2) under ``path``. ``place`` tells a
+    record's file and number, so no two records are alike in all columns."""
+    file = F.substring_index(F.input_file_name(), "/", -1)
+    return _read(spark, path, parse_arc, ARC_SCHEMA).withColumn("place", F.concat_ws("#", file, "place"))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -150,9 +154,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, parse_warc, WARC_SCHEMA)
 
 
-def _record_id(url: Column, archived_at: Column, digest: Column) -> Column:
+def _record_id(*parts: Column) -> Column:
     """A name-based UUID: the same record always gets the same one."""
-    name = F.sha2(F.concat_ws(" ", url, archived_at, digest), 256)
+    name = F.sha2(F.concat_ws(" ", *parts), 256)
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(
         name, r"^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*$", "$1-$2-8$3-8$4-$5"), F.lit(">"))
 
@@ -166,7 +170,7 @@ def write_warc(records: DataFrame, path: str, *, order: Column | None = None) ->
     only, which refer to it. ``WARC-Payload-Length`` tells the full length.
 
     Null fields count as empty; a date that isn't 14 digits becomes the year
-    1970. Records that agree in URL, date and payload share their identifier.
+    1970. Records that agree in URL, date, payload and ``place`` share their identifier.
     An empty input gives an archive without records.
     """
     text = lambda name: F.coalesce(F.col(name), F.lit(""))
@@ -176,7 +180,7 @@ def write_warc(records: DataFrame, path: str, *, order: Column | None = None) ->
     facts = (records.withColumn("payload", payload)
              .withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.length("payload"))
              .withColumn("rank_by", order)
-             .withColumn("id", _record_id(text("url"), text("archived_at"), F.col("digest"))))
+             .withColumn("id", _record_id(text("url"), text("archived_at"), F.col("digest"), text("place"))))
     firsts = (facts.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy(F.col("digest").alias("same"))
               .agg(F.min(F.struct("rank_by", "id")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("same", "first"))
@@ -200,3 +204,21 @@ def write_warc(records: DataFrame, path: str, *, order: Column | None = None) ->
     # Records end in two line breaks, of which the text writer adds the last character.
     (joined.select(F.concat(header.cast("binary"), block, F.lit(b"\r\n\r")).cast("string").alias("value"))
      .write.option("compression", "gzip").option("lineSep", "\n").text(path))
+
+
+def payload_facts(records: DataFrame) -> DataFrame:
+    """``records`` of :func:`read_warc` with ``payload_bytes`` and ``payload_sha256`` as
+    measured from the payloads that were read, and ``original``: the HTTP header of the
+    record that a revisit refers to, whose payload is measured for it.
+
+    A revisit whose original is missing has nulls in all three.
+    """
+    whole = F.col("record_type") == "response"
+    measured = records.withColumn("measured", F.when(whole, F.struct(
+        F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_sha256"),
+        F.lit(None).cast("binary").alias("original"))))
+    kept = measured.where(whole).select(F.col("record_id").alias("kept_id"), F.struct(
+        "measured.payload_bytes", "measured.payload_sha256", F.col("http_header").alias("original")).alias("kept"))
+    return (measured.drop("payload").join(kept, F.col("refers_to") == F.col("kept_id"), "left")
+            .withColumn("facts", F.coalesce("measured", "kept")).select("*", "facts.*")
+            .drop("measured", "kept", "kept_id", "facts"))

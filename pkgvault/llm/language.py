@@ -38,6 +38,9 @@ PENALTY = 1e-4
 REMEMBERED_WORDS = 500_000
 #: Characters of text labelled at a time.
 TEXT_BLOCK = 1 << 21
+#: How much smaller a text's share of familiar features may be than that of unseen spans
+#: in the learned languages, for the text to be in one of them.
+UNFAMILIAR = 0.15
 UNDETERMINED = "und"
 
 find_words = re.compile(r"[^\W\d_]+").findall
@@ -83,33 +86,40 @@ class LanguageModel:
     """Weights of a fitted model; pickled to the workers."""
 
     def __init__(self, languages: list[str], features: dict[str, int], weights: np.ndarray,
-                 moves: np.ndarray):
+                 moves: np.ndarray, least_familiar: float = 0.0):
         self.languages, self.features, self.weights, self.moves = languages, features, weights, moves
+        self.least_familiar = least_familiar
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.evidence = np.zeros((0, len(self.languages)), np.float32)
+        self.familiar = np.zeros(0, np.float32)
 
     def __getstate__(self):
-        return self.languages, self.features, self.weights, self.moves
+        return self.languages, self.features, self.weights, self.moves, self.least_familiar
 
     def __setstate__(self, state):
         self.__init__(*state)
 
     def _learn(self, new: Iterable[str]) -> None:
-        ids, ends = [], []
+        ids, ends, familiar = [], [], []
         get, last = self.features.get, len(self.features)  # the last row is zero
         for word in new:
             self.known[word] = len(self.known)
-            ids += [i for f in word_features(word) if (i := get(f)) is not None] or [last]
+            features = word_features(word)
+            found = [i for f in features if (i := get(f)) is not None]
+            familiar.append(len(found) / len(features))
+            ids += found or [last]
             ends.append(len(ids))
+        self.familiar = np.concatenate((self.familiar, np.array(familiar, np.float32)))
         if ends:
             sums = np.add.reduceat(self.weights[ids], [0, *ends[:-1]])
             self.evidence = np.concatenate((self.evidence, sums.astype(np.float32)))
 
-    def label(self, texts: list[str]) -> np.ndarray:
-        """Per text, the share of its words in each language; zeros without words."""
+    def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the share of its words in each language, and the share of its words'
+        features that the model knows; zeros without words."""
         split = [find_words(t.lower()) for t in texts]
         distinct = set().union(*split)
         if len(self.known) + len(distinct) > REMEMBERED_WORDS:
@@ -118,20 +128,30 @@ class LanguageModel:
         sizes = np.array([len(s) for s in split])
         chains = -(-sizes // CHAIN)
         shares = np.zeros((len(texts), len(self.languages)))
+        familiar = np.zeros(len(texts))
         if not chains.sum() or not self.languages:
-            return shares
+            return shares, familiar
         # Each text fills whole chains; its last one may end early.
         starts = (np.cumsum(chains) - chains) * CHAIN
         at = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         rows = np.zeros(chains.sum() * CHAIN, np.int64)
-        rows[at] = np.fromiter((self.known[w] for s in split for w in s), np.int64, sizes.sum())
+        rows[at] = words = np.fromiter((self.known[w] for s in split for w in s), np.int64, sizes.sum())
         valid = np.zeros(len(rows), bool)
         valid[at] = True
         found, _ = marginals(self.evidence[rows].reshape(-1, CHAIN, len(self.languages)),
                              valid.reshape(-1, CHAIN), self.moves.astype(np.float32))
         some = np.flatnonzero(chains)
         shares[some] = np.add.reduceat(found.sum(1, dtype=float), starts[some] // CHAIN) / sizes[some, None]
-        return shares
+        familiar[some] = np.add.reduceat(self.familiar[words], (np.cumsum(sizes) - sizes)[some], dtype=float) / sizes[some]
+        return shares, familiar
+
+
+def typical_share(tokens: list[str]) -> float:
+    """Share of features in the second half of ``tokens`` that the first half teaches."""
+    half = len(tokens) // 2
+    seen = Counter(f for w in tokens[:half] for f in set(word_features(w)))
+    asked = [f for w in tokens[half:] for f in word_features(w)]
+    return sum(seen[f] >= MIN_SEEN for f in asked) / max(1, len(asked))
 
 
 def fit_spans(spans: list[tuple[str, list[str]]], seed: int = 7) -> LanguageModel:
@@ -153,6 +173,7 @@ def fit_spans(spans: list[tuple[str, list[str]]], seed: int = 7) -> LanguageMode
                           np.zeros((n_languages, n_languages)))
     if not tokens:
         return model
+    model.least_familiar = typical_share([w for w, _ in tokens]) - UNFAMILIAR
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for w, _ in tokens))}
     ids = [[features.get(f, len(features)) for f in word_features(w)] for w in vocabulary]
     ends = np.cumsum([len(i) for i in ids])
@@ -209,8 +230,8 @@ def fit_language_model(labelled: DataFrame, *, sample_documents: int = SAMPLE_DO
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with a struct column ``language``: ``lang`` (most probable
-    language), ``score`` (its share of the words, 0 to 1) and ``shares`` (share
-    by language).
+    language), ``score`` (its share of the words, 0 to 1), ``shares`` (share by
+    language) and ``familiar``, false for text in a language that the model never learned.
 
     Only ``text`` is looked at, all of it. A null text or one without a letter
     is ``und`` with score 0; so is every text if the model knows no language.
@@ -222,7 +243,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, shares map<string,double>")
+    @F.pandas_udf("lang string, score double, shares map<string,double>, familiar boolean")
     def labelled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for texts in batches:
@@ -230,15 +251,16 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             texts = [t if any(map(str.isalpha, t)) else "" for t in texts.fillna("")]
             sizes = np.cumsum([len(t) for t in texts]) // TEXT_BLOCK
             cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-            shares = np.concatenate([model.label(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
-                                    or [np.zeros((0, len(model.languages)))])
+            parts = [model.label(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b] or [model.label([])]
+            shares, familiar = map(np.concatenate, zip(*parts))
             names = np.array([*model.languages, UNDETERMINED], object)
             known = shares.sum(1) > 0
             best = np.where(known, shares.argmax(1) if len(model.languages) else 0, len(model.languages))
             top = shares.max(1, initial=0)
             yield pd.DataFrame({
                 "lang": names[best], "score": np.minimum(top, 1.0),
-                "shares": [dict(zip(model.languages, s)) if k else {} for s, k in zip(shares.tolist(), known)]})
+                "shares": [dict(zip(model.languages, s)) if k else {} for s, k in zip(shares.tolist(), known)],
+                "familiar": known & (familiar >= model.least_familiar)})
 
     # Else a filter on the result would run the model a second time.
     once = labelled.asNondeterministic()

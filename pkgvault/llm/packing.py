@@ -2,7 +2,9 @@
 
 Documents are placed longest first, each into the open sequence that it fills
 tightest. A sequence takes at most one document of each source and one of each
-group of duplicates, so that what a model sees at once stays varied. Open
+group of duplicates, so that what a model sees at once stays varied. Where one
+source has so many documents that sequences would stay half empty, theirs are
+placed once more without regard to sources, but never with duplicates. Open
 sequences are ordered by the room they have left and carry bitmaps of the
 sources and groups they hold; the search starts at the smallest sufficient room
 and moves on to the next larger one until a compatible sequence is found.
@@ -26,6 +28,8 @@ SEQUENCE_WORDS = 1024
 #: Pieces packed together on average. Each pack is one task's work, so memory
 #: and time per task don't depend on the size of the table.
 PACK_PIECES = 20_000
+#: Sequences less full than this share are packed again without regard to sources.
+LEAST_FULL = 0.9
 
 
 def best_fit(lengths: np.ndarray, marks: list[int], capacity: int) -> np.ndarray:
@@ -87,7 +91,7 @@ def linked(groups: list[np.ndarray]) -> list[int | None]:
 
 
 def pack_documents(docs: DataFrame, *, sequence_words: int = SEQUENCE_WORDS,
-                   pack_pieces: int = PACK_PIECES) -> DataFrame:
+                   pack_pieces: int = PACK_PIECES, least_full: float = LEAST_FULL) -> DataFrame:
     """Place all words of ``docs`` in sequences of up to ``sequence_words``.
 
     ``docs`` has ``doc_id``, ``n_words``, ``source`` and ``duplicate_group``.
@@ -97,7 +101,8 @@ def pack_documents(docs: DataFrame, *, sequence_words: int = SEQUENCE_WORDS,
     Longer documents are cut into full sequences and a rest. Documents without
     words (null, zero or less) are not placed. ``duplicate_group`` may also be an
     array of groups; documents linked by shared ones then count as one group. A
-    null source or group conflicts with nothing. Repeated rows are placed like different documents, null ids
+    null source or group conflicts with nothing. Sequences that different sources leave
+    less than ``least_full`` full may hold several documents of one; 0 forbids it. Repeated rows are placed like different documents, null ids
     too. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
@@ -116,11 +121,14 @@ def pack_documents(docs: DataFrame, *, sequence_words: int = SEQUENCE_WORDS,
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "first_word", "n_words"], ignore_index=True)
-        bit, marks = {}, []
-        for source, group, no_source in zip(frame["source"], linked(frame["groups"].tolist()), frame["no_source"]):
-            mark = 0 if no_source else 1 << bit.setdefault(("source", source), len(bit))
-            marks.append(mark | (0 if group is None else 1 << bit.setdefault(("group", group), len(bit))))
-        bins = best_fit(frame["n_words"].to_numpy(), marks, sequence_words)
+        bit = {}
+        groups = [0 if g is None else 1 << bit.setdefault(("group", g), len(bit)) for g in linked(frame["groups"].tolist())]
+        marks = [g | (0 if unknown else 1 << bit.setdefault(("source", s), len(bit)))
+                 for g, s, unknown in zip(groups, frame["source"], frame["no_source"])]
+        lengths = frame["n_words"].to_numpy()
+        bins = best_fit(lengths, marks, sequence_words)
+        again = np.flatnonzero(np.bincount(bins, lengths)[bins] < least_full * sequence_words)
+        bins[again] = len(bins) + best_fit(lengths[again], [groups[i] for i in again], sequence_words)
         out = frame[["doc_id", "first_word", "n_words"]].assign(
             sequence_id=frame["pack"].iloc[0] * (1 << 32) + bins if len(frame) else bins)
         out = out.sort_values("sequence_id", kind="stable", ignore_index=True)

@@ -4,27 +4,34 @@ The longest rule that fits a URL decides. Where none fits, an Aho-Corasick
 automaton finds all vocabulary terms of the URL in one pass. A term counts if
 no letter touches it, so ``casino`` is found in ``my-casino.example`` but not in
 ``casinova.example``. One strict term rejects a URL; soft terms, which also
-occur in harmless addresses, reject it only if several different ones meet.
+occur in harmless addresses, reject it only if several different ones meet whose
+weights add up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pkgvault.session import ship_package
 
 STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "escorts", "camgirls", "onlinecasino", "viagra",
                 "cialis", "warez", "keygen", "sexcam", "adult-x", "jackpotcity")
-SOFT_TERMS = ("sex", "sexy", "adult", "nude", "naked", "casino", "poker", "bets", "betting", "jackpot", "slots",
-              "pills", "pharmacy", "cheap", "loan", "payday", "crack", "torrent", "dating", "hot", "free", "bonus")
-#: Different soft terms that reject a URL together.
-SOFT_LIMIT = 2
+#: Weights of terms that harmless addresses have too, by how rarely they do.
+SOFT_TERMS = {
+    **dict.fromkeys(("sexy", "nude", "naked", "casino", "poker", "betting", "jackpot", "payday", "torrent", "crack",
+                     "erotik", "nackt", "wetten", "desnuda", "apuestas", "tragaperras", "nue", "paris-sportifs"), 1.5),
+    **dict.fromkeys(("sex", "adult", "bets", "slots", "pills", "pharmacy", "loan", "dating", "kredit", "apotheke",
+                     "prestamo", "farmacia", "rencontre", "pharmacie"), 1.0),
+    **dict.fromkeys(("cheap", "hot", "free", "bonus", "win", "gratis", "billig", "barato", "gratuit"), 0.5),
+}
+#: Weight from which different soft terms reject a URL together. No single one reaches it.
+SOFT_LIMIT = 2.0
 
 
 class UrlRule(NamedTuple):
@@ -60,26 +67,36 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
     return found
 
 
-def term_hits(url: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
-    """Numbers of different strict and soft terms in ``url``."""
+def read_terms(spark: SparkSession, path: str) -> tuple[list[str], dict[str, float]]:
+    """Strict and soft terms from text files with a term and its weight in each line,
+    separated by a tab. A term without a weight is strict. Blank lines are skipped."""
+    parts = [r.value.split("\t") for r in spark.read.text(path).where("trim(value) <> ''").collect()]
+    return [p[0].strip() for p in parts if len(p) == 1], {p[0].strip(): float(p[1]) for p in parts if len(p) > 1}
+
+
+def term_hits(url: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[set[str], set[str]]:
+    """The different strict and soft terms in ``url``."""
     automaton = _automaton(strict, soft)
     if not len(automaton):
-        return 0, 0
+        return set(), set()
     text = url.lower()
     hits: tuple[set[str], set[str]] = (set(), set())
     for end, (kind, term) in automaton.iter(text):
         start = end + 1 - len(term)
         if not text[start - 1:start].isalpha() and not text[end + 1:end + 2].isalpha():
             hits[kind].add(term)
-    return len(hits[1]), len(hits[0])
+    return hits[1], hits[0]
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), *,
-               strict_terms: Sequence[str] = STRICT_TERMS, soft_terms: Sequence[str] = SOFT_TERMS,
-               soft_limit: int = SOFT_LIMIT) -> DataFrame:
+               strict_terms: Sequence[str] = STRICT_TERMS, soft_terms: Mapping[str, float] = SOFT_TERMS,
+               soft_limit: float = SOFT_LIMIT) -> DataFrame:
     """``pages`` with a struct column ``judged``: ``host``, ``path``, ``rule``
     (host and path of the deciding rule, or null), ``verdict`` (``allow`` or
-    ``block``), ``strict_hits`` and ``soft_hits``.
+    ``block``), ``strict_hits``, ``soft_hits`` and ``soft_weight`` of the terms found.
+
+    A URL that no rule decides is blocked for one strict term, or for two or more soft
+    ones (``soft_terms`` gives their weights) that weigh ``soft_limit`` together.
 
     A null URL or one without ``://`` has an empty host and path, so only the
     vocabulary judges it; null has no terms and is allowed. Of equally long
@@ -88,12 +105,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), *,
     """
     ship_package(pages.sparkSession)
     strict, soft = tuple(strict_terms), tuple(soft_terms)
+    weights = {term.lower(): weight for term, weight in soft_terms.items()}
+
+    def counts(url: str) -> tuple[int, int, float]:
+        hard, mild = term_hits(url, strict, soft)
+        return len(hard), len(mild), sum(sorted(weights[t] for t in mild))
 
-    @F.pandas_udf("strict_hits int, soft_hits int")
+    @F.pandas_udf("strict_hits int, soft_hits int, soft_weight double")
     def hits(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for urls in batches:
-            yield pd.DataFrame([term_hits(u or "", strict, soft) for u in urls],
-                               columns=["strict_hits", "soft_hits"], dtype="int32")
+            yield pd.DataFrame([counts(u or "") for u in urls], columns=["strict_hits", "soft_hits", "soft_weight"])
 
     host, path = F.col("part.host"), F.col("part.path")
     none = F.lit(None).cast("string")
@@ -103,7 +124,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), *,
         rule = F.when(fits, r.host + r.path).otherwise(rule)
         ruled = F.when(fits, r.verdict).otherwise(ruled)
     counted = F.col("terms")
-    method = F.when((counted["strict_hits"] > 0) | (counted["soft_hits"] >= soft_limit), "block").otherwise("allow")
+    method = F.when((counted["strict_hits"] > 0) | 
+                    ((counted["soft_hits"] > 1) & (counted["soft_weight"] >= soft_limit)), "block").otherwise("allow")
     return (pages.drop("judged").select(F.struct("*").alias("row"))
             .select("row", F.struct(url_host(F.col("row.url")).alias("host"),
                                     url_path(F.col("row.url")).alias("path")).alias("part"),
@@ -112,4 +134,4 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), *,
                 host.alias("host"), path.alias("path"), rule.alias("rule"),
                 F.coalesce(ruled, method).alias("verdict"),
                 counted["strict_hits"].alias("strict_hits"),
-                counted["soft_hits"].alias("soft_hits")).alias("judged")))
+                counted["soft_hits"].alias("soft_hits"), counted["soft_weight"].alias("soft_weight")).alias("judged")))

@@ -46,3 +46,17 @@ def test_both_versions_convert_and_read_back(spark, tmp_path):
 def test_no_records(spark, tmp_path):
     archives.write_warc(spark.createDataFrame([], archives.ARC_SCHEMA), str(tmp_path / "warc"))
     assert archives.read_warc(spark, str(tmp_path / "warc")).count() == 0
+
+
+def test_payloads_are_measured_and_equal_records_told_apart(spark, tmp_path):
+    fields = ["http://a.example/", "192.0.2.1", "20260103000000", "text/html"]
+    (tmp_path / "arc").mkdir()
+    with gzip.open(tmp_path / "arc" / "one.arc.gz", "wb") as f:
+        f.write(archive(1, [record(fields, PAGE), record(fields, PAGE), record(fields, b"short")]))
+    archives.write_warc(archives.read_arc(spark, str(tmp_path / "arc")), str(tmp_path / "warc"))
+    found = archives.payload_facts(archives.read_warc(spark, str(tmp_path / "warc"))).collect()
+    assert len({r.record_id for r in found}) == 3
+    digests = {len(x): hashlib.sha256(x).hexdigest() for x in (PAGE, b"short")}
+    assert all(r.payload_sha256 == digests[r.payload_bytes] for r in found)
+    again, = (r for r in found if r.record_type == "revisit")
+    assert again.payload_bytes == len(PAGE) and bytes(again.original).startswith(b"HTTP/1.1") and again.refers_to != again.record_id

@@ -109,6 +109,10 @@ def test_language_of_mixed_text(spark, docs, empty):
     found = {r.doc_id: r.language for r in language.identify_language(asked, model).collect()}
     assert [found[i].lang for i in range(1, 7)] == ["en", "de", "en", "und", "und", "und"]
     assert found[3].shares["de"] > 0.2 and all(0 <= x.score <= 1 for x in found.values())
+    salad = " ".join("".join(w) for w in zip("qxzjvkwy" * 4, "vkqjxzyw" * 4, "zzxqjjkk" * 4))
+    strange = asked.selectExpr("doc_id").limit(1).withColumn("text", F.lit(salad))
+    assert found[1].familiar and found[2].familiar and not found[4].familiar
+    assert not language.identify_language(strange, model).first().language.familiar
     nothing = language.fit_language_model(empty)
     assert {r.language.lang for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
@@ -175,7 +179,7 @@ def test_bpe_equals_the_library(docs):
 def test_best_fit_respects_conflicts(docs, empty):
     items = docs.select("doc_id", "source", F.size(F.split("text", " ")).alias("n_words"),
                         F.xxhash64("text").alias("duplicate_group"))
-    placed = packing.pack_documents(items, sequence_words=64).collect()
+    placed = packing.pack_documents(items, sequence_words=64, least_full=0).collect()
     bins = defaultdict(list)
     for r in placed:
         bins[r.sequence_id].append(r)
@@ -201,6 +205,17 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     assert len({r.sequence_id for r in placed}) == 10  # eight texts fit in each
 
 
+def test_one_large_source_leaves_sequences_full(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, int(rng.integers(20, 500)), "big" if i % 5 else f"s{i}", i // 2 if i < 200 else None) for i in range(3000)]
+    items = spark.createDataFrame(rows, "doc_id long, n_words long, source string, duplicate_group long")
+    placed = packing.pack_documents(items).toPandas()
+    assert placed.n_words.sum() == sum(r[1] for r in rows)
+    assert placed.n_words.sum() > 0.9 * 1024 * placed.sequence_id.nunique()
+    copies = placed[placed.doc_id < 200]
+    assert not copies.assign(group=copies.doc_id // 2).duplicated(["sequence_id", "group"]).any()
+
+
 def test_tightest_compatible_bin():
     bins = packing.best_fit(np.array([60, 50, 40, 38]), [1, 2, 1, 4], 100)
     assert bins.tolist() == [0, 1, 1, 0]
@@ -210,13 +225,24 @@ def test_url_rules_and_terms(spark):
     rules = [urls.UrlRule("block", "example.com", "/en/"), urls.UrlRule("allow", "www.example.com", "/en/")]
     asked = {"http://Blog.Example.com/en/x": "block", "https://www.example.com/en/": "allow",
              "http://notexample.com/en/": "allow", "http://x.org/porn?a": "block", "http://pornic.org/": "allow",
-             "http://free-casino.org/": "block", "http://free.org/": "allow", "nothing": "allow", None: "allow"}
+             "http://free-casino.org/": "block", "http://free.org/": "allow", "nothing": "allow", None: "allow",
+             "http://casino-win.org/": "block", "http://casino.org/casino": "allow", "http://free-hot-win.org/": "allow"}
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(asked)], "page_id long, url string")
     found = {r.url: r.judged for r in urls.judge_urls(pages, rules).collect()}
     assert {u: j.verdict for u, j in found.items()} == asked
     assert found["nothing"].host == "" and found[None].path == ""
 
 
+def test_terms_from_a_file(spark, tmp_path):
+    (tmp_path / "terms.txt").write_text("warez\nSlots\t1.5\n\nfree\t0.5\n")
+    strict, soft = urls.read_terms(spark, str(tmp_path))
+    assert strict == ["warez"] and soft == {"Slots": 1.5, "free": 0.5}
+    pages = spark.createDataFrame([("http://a.org/free-slots",), ("http://a.org/casino-poker",)], "url string")
+    found = urls.judge_urls(pages, strict_terms=strict, soft_terms=soft).select("judged.*").collect()
+    assert [(r.verdict, r.soft_hits, r.soft_weight) for r in found] == [("block", 2, 2.0), ("allow", 0, 0.0)]
+    assert urls.judge_urls(pages.limit(0)).count() == 0
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate((rng.integers(-20, 20, (150, 8)), np.full((30, 8), 5)))
