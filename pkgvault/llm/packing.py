@@ -90,6 +90,14 @@ def linked(groups: list[np.ndarray]) -> list[int | None]:
     return [r if sizes[r] > 1 else None for r in roots]
 
 
+def piece_texts(docs: DataFrame, *, sequence_words: int = SEQUENCE_WORDS) -> DataFrame:
+    """The text of every piece that :func:`pack_documents` cuts documents into:
+    ``doc_id``, ``first_word`` and ``text``, with all white space but that at the end."""
+    piece = rf"(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){{1,{sequence_words}}}+"
+    return docs.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(piece), 0)).alias("at", "text")).select(
+        "doc_id", (F.col("at").cast("long") * sequence_words).alias("first_word"), "text")
+
+
 def pack_documents(docs: DataFrame, *, sequence_words: int = SEQUENCE_WORDS,
                    pack_pieces: int = PACK_PIECES, least_full: float = LEAST_FULL) -> DataFrame:
     """Place all words of ``docs`` in sequences of up to ``sequence_words``.

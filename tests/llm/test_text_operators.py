@@ -307,5 +307,25 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(
         f"{tmp_path}/labels.parquet")
-    placed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert placed == set(range(30))
+    placed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in placed} == set(range(30))
+    assert {r.doc_id: r.text for r in placed} == {i: rows[i][1] for i in range(30)}
+
+
+def test_stages_take_empty_tables_and_clashing_columns(spark, tmp_path):
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    odd = [(1, PROSE, "en", "s", 1, "a", "b", "c", 2), (None, None, None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(odd + odd, SCHEMA + ", quality string, language string, removed_lines string, n_words int")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns or stage is corpus_pipeline.pack_sequences
+        assert {r.doc_id for r in found.collect()} <= {1, None}
+
+
+def test_pieces_of_a_long_text(spark):
+    text = "  " + "\n".join(" ".join(f"w{i}" for i in range(j, j + 7)) for j in range(0, 140_000, 7)) + " \t"
+    docs = spark.createDataFrame([(1, text), (2, " "), (3, None), (4, "a  b\nc")], "doc_id long, text string")
+    found = packing.piece_texts(docs).orderBy("doc_id", "first_word").collect()
+    assert "".join(r.text for r in found if r.doc_id == 1) == text.rstrip()
+    assert all(r.text.split()[0] == f"w{r.first_word}" for r in found if r.doc_id == 1) and found[-1].text == "a  b\nc"
