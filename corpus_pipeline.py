@@ -4,6 +4,10 @@
 and returns a DataFrame; every stage but the last returns the columns of
 ``docs``. ``run`` writes each stage's result to the shared work folder and
 starts the next one from there, so a lost executor repeats one stage at most.
+
+Null and empty texts go in the first stage. Repeated rows pass until one document
+of each near-duplicate group is kept. Any stage turns an empty table into an empty
+result, and columns of ``docs`` may have the names that operators use.
 """
 
 from __future__ import annotations
@@ -12,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pkgvault.llm import jobs, language, lines, packing, quality, simhash
-from pkgvault.llm.texts import words
 from pkgvault.session import fresh_path
 
 
@@ -23,9 +26,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; ``lang`` becomes the predicted one."""
+    """Documents in a language that labelled ones have; ``lang`` becomes the predicted one."""
     labelled = language.identify_language(docs, language.fit_language_model(docs))
-    return labelled.where(F.col("language.lang") != language.UNDETERMINED).select(
+    return labelled.where("language.familiar").select(
         *[F.col("language.lang").alias(c) if c == "lang" else c for c in docs.columns])
 
 
@@ -37,17 +40,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group. Rows without an id
+    go; of several with one id an arbitrary one stays."""
     groups = simhash.near_duplicates(docs)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences that hold every word of the documents left."""
-    return packing.pack_documents(docs.select(
-        "doc_id", "source", F.size(words(F.col("text"))).alias("n_words"),
-        F.xxhash64("text").alias("duplicate_group")))
+    """Training sequences that hold every word of the documents left, a row per piece:
+    ``sequence_id``, ``position`` in it, ``doc_id``, ``first_word``, ``n_words``, ``text``."""
+    return jobs.pack_apart(docs).join(packing.piece_texts(docs), ["doc_id", "first_word"]).select(
+        "sequence_id", "position", "doc_id", "first_word", "n_words", "text")
 
 
 STAGES = [
