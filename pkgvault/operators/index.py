@@ -137,23 +137,37 @@ def resign_backlog(catalog: DataFrame, pairs: DataFrame | None = None,
     (default: the latest listing) and their ``position`` in the backlog of
     their tree, repository and channel, the oldest first.
 
-    Packages listed at the same instant share a position. Positions come from
-    counts per instant, so one repository's packages need not fit in one task.
+    Packages listed at the same instant share a position. Positions add up the
+    packages of earlier days, of earlier seconds of the day and of earlier instants
+    of the second, so no task orders more than a day's seconds or a second's
+    instants, however many packages one repository has.
     """
     latest = F.lit(as_of) if as_of else catalog.select(F.max("listed_at")).scalar()
     listed = catalog.groupBy(*CATALOG_COLUMNS).agg(F.min("listed_at").alias("listed_at"))
     due = (resign_worklist(catalog, pairs).join(listed, CATALOG_COLUMNS)
            .withColumn("as_of", latest).where(F.col("listed_at") <= F.col("as_of")))
     queue = ["tree", "repo", "channel"]
-    earlier = Window.partitionBy(*queue).orderBy("listed_at").rowsBetween(Window.unboundedPreceding, -1)
+    second = F.unix_seconds("listed_at")
     places = (due.groupBy(*queue, "listed_at").agg(F.count(F.lit(1)).alias("n"))
-              .select(*queue, "listed_at", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1)
-                      .alias("position")))
+              .select(*queue, F.floor(second / F.lit(86_400)).alias("day"),
+                      second.alias("second"), "listed_at", "n")
+              .withColumn("position", F.lit(1).cast("long")))
+    for within, step in ((queue, "day"), ([*queue, "day"], "second"),
+                         ([*queue, "day", "second"], "listed_at")):
+        places = (places.join(_count_before(places, within, step), [*within, step])
+                  .withColumn("position", F.col("position") + F.col("before")).drop("before"))
     age = F.floor((F.unix_micros("as_of") - F.unix_micros("listed_at")) / F.lit(86_400_000_000))
-    return due.join(places, [*queue, "listed_at"]).select(
+    return due.join(places.select(*queue, "listed_at", "position"), [*queue, "listed_at"]).select(
         *CATALOG_COLUMNS, "listed_at", age.cast("long").alias("age_days"), "position")
 
 
+def _count_before(counts: DataFrame, within: list[str], step: str) -> DataFrame:
+    """``before``: the sum of ``n`` over smaller values of ``step`` in the same ``within``."""
+    earlier = Window.partitionBy(*within).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.groupBy(*within, step).agg(F.sum("n").alias("n"))
+            .select(*within, step, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+
+
 def index_drift(stored: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:
     """Partitions whose stored index differs from a full rebuild of the catalog,
     with package count and checksum of both; a side without rows has zeros."""

@@ -21,7 +21,7 @@ from pkgvault.functions import arch_rank, channel_rank, flag, is_package_file, l
 from pkgvault.schemas import ARCHES, CATALOG_COLUMNS, CATALOG_KEY, PARTITION_KEY
 from pkgvault.operators.sketches import QUANTILE_ACCURACY
 from pkgvault.session import cut_lineage
-from pkgvault.sources.change_lists import added_tokens, distinct_lists, removed_tokens
+from pkgvault.sources.change_lists import added_tokens, removed_tokens
 
 #: The build platform whose repositories keep debug packages apart.
 DEBUG_SPLIT_PLATFORM = "orbit-server7"
@@ -320,6 +320,13 @@ def apply_changes(catalog: DataFrame, gated: DataFrame, change_lists: DataFrame,
     return new_catalog, journal
 
 
+def listed_arches(change_lists: DataFrame) -> DataFrame:
+    """``publish_id, arch`` of every list that holds a token. List bodies are read
+    where they lie and not shuffled."""
+    return (change_lists.where(F.size(list_tokens("body")) > 0)
+            .select("publish_id", "arch").distinct())
+
+
 def touched_partitions(gated: DataFrame, change_lists: DataFrame,
                        catalog: DataFrame) -> DataFrame:
     """Partitions each admitted publish must re-index, with the mode.
@@ -332,9 +339,7 @@ def touched_partitions(gated: DataFrame, change_lists: DataFrame,
     """
     pubs = admitted_only(gated).select("publish_id", "tree", "repo", "channel",
                                        "use_debug", "regenerate", "is_container")
-    listed = (distinct_lists(change_lists)
-              .where(F.size(list_tokens("body")) > 0)
-              .select("publish_id", "arch").distinct())
+    listed = listed_arches(change_lists)
     every_arch = pubs.where(F.col("regenerate") & ~F.col("is_container")) \
         .select("publish_id", F.explode(F.array(*[F.lit(a) for a in ARCHES])).alias("arch"))
     arches = listed.join(pubs.select("publish_id"), "publish_id", "left_semi") \
@@ -365,9 +370,7 @@ def container_view(gated: DataFrame, change_lists: DataFrame,
     pubs = (admitted_only(gated).where(F.col("is_container"))
             .select("publish_id", "save_to_platform", "repository_name", "channel",
                     "use_debug"))
-    listed = (distinct_lists(change_lists)
-              .where(F.size(list_tokens("body")) > 0)
-              .select("publish_id", "arch").distinct())
+    listed = listed_arches(change_lists)
     rows = listed.join(pubs, "publish_id")
     flags = F.when(F.col("use_debug"), F.array(F.lit(False), F.lit(True))) \
              .otherwise(F.array(F.lit(False)))
