@@ -78,6 +78,22 @@ def test_trimmed_cycles_equal_cycles_of_whole_closure(spark):
         ("p", "p", 2), ("q", "p", 2), ("x", "x", 3), ("y", "x", 3), ("z", "x", 3)}
 
 
+def test_long_cycles_take_few_rounds(spark, monkeypatch):
+    # made-up packages: a ring of 300 with a short cut, a pair that needs each other, and
+    # a chain of 40 from the ring to the pair
+    ring = [f"r{i:03}" for i in range(300)]
+    bridge = [ring[7], *(f"b{i:02}" for i in range(40)), "x"]
+    pairs = [*zip(ring, [*ring[1:], ring[0]]), (ring[200], ring[50]), *zip(bridge, bridge[1:]), ("x", "y"), ("y", "x")]
+    edges = spark.createDataFrame([("t", "r", "i586", "release", *p) for p in pairs],
+                                  "tree string, repo string, arch string, channel string, src string, dst string")
+    steps = []
+    for keep in ("_checkpoint", "_written"):
+        monkeypatch.setattr(D, keep, lambda df, keep=getattr(D, keep): steps.append(1) or keep(df))
+    found = {(r.fullname, r.cycle_id, r.size) for r in D.find_cycles(edges).collect()}
+    assert found == {(name, "r000", 300) for name in ring} | {("x", "x", 2), ("y", "x", 2)}
+    assert len(steps) < 100
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_trimmed_cycles_on_tables(spark, folder):
     edges = D.dependency_edges(jobs.build_index_rows(spark, tables_dir(folder)))
