@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from pkgvault.operators import builds as B
+from pkgvault.operators import deps as D
 from pkgvault.operators.model import build_failure_model
 from pkgvault.plans import jobs
 from pkgvault.sources import Tables
@@ -232,3 +233,22 @@ def test_each_payload_is_parsed_once(spark):
     manifests = B.export_manifests(B.delivered_packages(artifacts))
     plan = manifests._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and plan.count("FileScan") == 1
+
+
+def test_visible_rows_of_a_file_follow_each_other(spark):
+    # as with tables too large for Spark to broadcast by itself
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # made-up builds that all draw on one partition
+    part = ("t", "r", False, "i586", "release")
+    key = "tree string, repo string, is_debug boolean, arch string, channel string"
+    matched = spark.createDataFrame([(b, *part) for b in [*range(50), 7]], f"build_id long, {key}")
+    catalog = spark.createDataFrame([(*part, f"p{i}.rpm", f"h{i}") for i in range(200)],
+                                    f"{key}, fullname string, sha1 string")
+    try:
+        rows = D.visible_packages(matched, catalog, catalog.select("sha1")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {(r.build_id, r.fullname) for r in rows} == {(b, f"p{i}.rpm") for b in range(50) for i in range(200)}
+    names = [r.fullname for r in rows]
+    assert len(rows) == 10_000 and sum(a != b for a, b in zip(names, names[1:])) == 199
