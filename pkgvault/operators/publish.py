@@ -502,6 +502,9 @@ def publish_batch_conflicts(requests: DataFrame, window_seconds: int = 3600) ->
     union of at most ``4 * log2(w)`` such intervals, whose totals it looks
     up. Publishes at exactly the same instant come from one aggregate per
     target and instant.
+
+    The counts are many more rows than Spark expects from the size of
+    ``requests``, so the joins ask for a merge: none of them is broadcast.
     """
     target = ["tree", "repo", "channel"]
     routed = route_channel(requests).select(
@@ -519,23 +522,23 @@ def publish_batch_conflicts(requests: DataFrame, window_seconds: int = 3600) ->
     after = dyadic_cover(F.col("t") + F.lit(1), F.col("t") + F.lit(width), levels)
     probes = routed.select("publish_id", *target,
                            F.inline(F.concat(before, after)))
-    around = (probes.join(points, [*target, "level", "idx"])
+    around = (probes.join(points.hint("merge"), [*target, "level", "idx"])
               .groupBy("publish_id")
               .agg(F.sum("n").alias("n_around"), F.min("min_id").alias("min_around")))
 
     same = (routed.groupBy(*target, "t")
             .agg(F.count(F.lit(1)).alias("n_same"), F.min("publish_id").alias("same_min")))
     # the second smallest id at an instant, for the publish holding the smallest
-    same_second = (routed.join(same.where(F.col("n_same") >= 2), [*target, "t"])
+    same_second = (routed.join(same.where(F.col("n_same") >= 2).hint("merge"), [*target, "t"])
                    .where(F.col("publish_id") > F.col("same_min"))
                    .groupBy(*target, "t").agg(F.min("publish_id").alias("same_second")))
     other_same = F.when(F.col("publish_id") == F.col("same_min"), F.col("same_second")) \
         .otherwise(F.col("same_min"))
 
     n_conflicts = F.coalesce(F.col("n_around"), F.lit(0)) + F.col("n_same") - F.lit(1)
-    return (routed.join(same, [*target, "t"])
-            .join(same_second, [*target, "t"], "left")
-            .join(around, "publish_id", "left")
+    return (routed.join(same.hint("merge"), [*target, "t"])
+            .join(same_second.hint("merge"), [*target, "t"], "left")
+            .join(around.hint("merge"), "publish_id", "left")
             .select("publish_id", *target, n_conflicts.alias("n_conflicts"),
                     F.least("min_around", other_same).alias("first_conflict_id"))
             .where(F.col("n_conflicts") > 0))

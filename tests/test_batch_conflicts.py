@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pkgvault import schemas
 from pkgvault.operators import publish as P
+from pkgvault.sources.tables import read_table
+from tests.conftest import tables_dir
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -68,3 +70,10 @@ def test_dyadic_cover_is_exact(spark):
         assert spans[0][0] == r.lo and spans[-1][1] == r.hi
         assert all(a[1] + 1 == b[0] for a, b in zip(spans, spans[1:]))
         assert len(spans) <= 2 * levels
+
+
+def test_interval_counts_are_not_broadcast(spark):
+    # the table is small, but not the counts made from it
+    df = P.publish_batch_conflicts(read_table(spark, tables_dir("sf0.001"), "publish_requests"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
