@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pkgvault.functions import index_term, is_package_file
 from pkgvault.operators.publish import distinct_catalog
 from pkgvault.schemas import CATALOG_COLUMNS, CATALOG_KEY, PARTITION_KEY
+from pkgvault.session import stored
 
 #: Header columns an index row carries from the store.
 HEADER_COLUMNS = ["name", "epoch", "version", "release", "provides", "requires"]
@@ -55,27 +56,19 @@ def refresh_index(old_index: DataFrame, new_catalog: DataFrame, store: DataFrame
     partition passes through. The result equals a full rebuild as long as
     ``touched`` covers every changed partition.
     """
-    modes = (touched.groupBy(*PARTITION_KEY)
-             .agg(F.max(F.col("mode") == "full").alias("full")))
-    full_parts = modes.where(F.col("full")).select(*PARTITION_KEY)
-    update_parts = modes.where(~F.col("full")).select(*PARTITION_KEY)
-
-    untouched = old_index.join(modes.select(*PARTITION_KEY), PARTITION_KEY, "left_anti")
-
-    new_packages = distinct_catalog(new_catalog).where(
-        is_package_file("fullname") & F.col("sha1").isNotNull())
-    in_update = new_packages.join(update_parts, PARTITION_KEY, "left_semi")
-    old_in_update = old_index.join(update_parts, PARTITION_KEY, "left_semi")
-    kept = old_in_update.join(in_update.select(*CATALOG_COLUMNS), CATALOG_COLUMNS,
-                              "left_semi")
-    fresh = in_update.join(old_in_update.select(*CATALOG_COLUMNS), CATALOG_COLUMNS,
-                           "left_anti")
-    rebuilt = new_packages.join(full_parts, PARTITION_KEY, "left_semi")
-
-    return (untouched.select(*INDEX_COLUMNS)
-            .unionByName(kept.select(*INDEX_COLUMNS))
-            .unionByName(_with_headers(fresh, store))
-            .unionByName(_with_headers(rebuilt, store)))
+    modes = stored(touched.groupBy(*PARTITION_KEY).agg(F.max(F.col("mode") == "full").alias("full")))
+    standing = (old_index.join(modes, PARTITION_KEY, "left")
+                .where("full is null or (not full and sha1 is not null)"))
+    packages = distinct_catalog(new_catalog).where(
+        is_package_file("fullname") & F.col("sha1").isNotNull()).join(modes, PARTITION_KEY)
+    # Only keys are compared; the old rows and their headers stay where they are unless
+    # many of them vanished.
+    changes = stored(
+        packages.select(*CATALOG_COLUMNS, F.lit(True).alias("is_new"))
+        .join(standing.where("not full").select(*CATALOG_COLUMNS, F.lit(True).alias("is_old")), CATALOG_COLUMNS, "full")
+        .where("is_new is null or is_old is null").select(*CATALOG_COLUMNS, "is_new"))
+    kept = standing.join(changes.where("is_new is null").select(*CATALOG_COLUMNS), CATALOG_COLUMNS, "left_anti")
+    return kept.select(*INDEX_COLUMNS).unionByName(_with_headers(changes.where("is_new"), store))
 
 
 def partitions_to_index(touched: DataFrame, stored_index: DataFrame,
