@@ -329,3 +329,10 @@ def test_pieces_of_a_long_text(spark):
     found = packing.piece_texts(docs).orderBy("doc_id", "first_word").collect()
     assert "".join(r.text for r in found if r.doc_id == 1) == text.rstrip()
     assert all(r.text.split()[0] == f"w{r.first_word}" for r in found if r.doc_id == 1) and found[-1].text == "a  b\nc"
+
+
+def test_every_trusted_document_counts(spark):
+    ids = spark.range(24_000).withColumnRenamed("id", "doc_id")
+    assert quality._trusted_ids(ids.union(ids)).count() == 24_000
+    # made-up scores
+    assert quality._median(spark.createDataFrame([(x,) for x in (4.0, 1.0, 9.0, 2.0)], "x double"), F.col("x")) == 3.0

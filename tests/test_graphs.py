@@ -106,3 +106,38 @@ def test_closure_leaves_no_table_behind(spark):
     rows = D.dependency_closure(jobs.build_index_rows(spark, tables_dir("sf0.001"))).collect()
     after = {t.name for t in spark.catalog.listTables()}
     assert rows and after == before
+
+
+def _keep_tables(monkeypatch, module, name):
+    """The tables that ``module`` writes through its function ``name``."""
+    tables, write = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda df: tables.append(write(df)) or tables[-1])
+    return tables
+
+
+def test_searches_pass_on_numbers(spark, monkeypatch):
+    # made-up packages: a ring of six with a short cut
+    rows = [(f"p{i}", [f"P{i}"], [f"P{(i + 1) % 6}", f"P{(i + 3) % 6}"]) for i in range(6)]
+    edges = D.dependency_edges(_index(spark, rows))
+    tables = _keep_tables(monkeypatch, D, "_written")
+    assert {r[5:] for r in _cycle_rows(D.find_cycles(edges))} == {("p0", 6)}
+    assert len(tables) > 4 and sum("tree" in t.columns for t in tables) == 2
+
+
+def test_removal_impact_compares_only_names_of_vanished_files(spark, monkeypatch):
+    # made-up packages: each needs the one before it, and p3 goes
+    rows = [(f"p{i}", [f"P{i}"], [f"P{i - 1}"]) for i in range(8)]
+    before, after = _index(spark, rows), _index(spark, rows[:3] + rows[4:])
+    tables = _keep_tables(monkeypatch, D, "_written")
+    assert [(r.fullname, r.requirement) for r in D.removal_impact(before, after).collect()] == [("p4", "P3")]
+    assert [t.count() for t in tables if "requirement" in t.columns] == [1, 1]
+
+
+def test_refresh_writes_only_changed_keys(spark, monkeypatch):
+    # made-up packages: p0 goes and p8 comes
+    old, new = (_index(spark, [(f"p{i}.rpm", [], []) for i in ids]) for ids in (range(8), range(1, 9)))
+    tables = _keep_tables(monkeypatch, X, "stored")
+    touched = old.select("tree", "repo", "is_debug", "arch", "channel").distinct().selectExpr("*", "'update' as mode")
+    got = X.refresh_index(old, new.select(*X.CATALOG_COLUMNS), new, touched)
+    assert {r.fullname for r in got.collect()} == {f"p{i}.rpm" for i in range(1, 9)} and got.count() == 8
+    assert [t.count() for t in tables] == [1, 2]
