@@ -108,6 +108,21 @@ def test_closure_leaves_no_table_behind(spark):
     assert rows and after == before
 
 
+def test_closure_keeps_many_pairs_in_a_row(spark, monkeypatch):
+    # made-up packages: 600 need one that needs 20 others, each of which needs the last
+    pairs = [*((f"a{i:03}", "m") for i in range(600)), *(("m", f"b{i:02}") for i in range(20)),
+             *((f"b{i:02}", "z") for i in range(20))]
+    edges = spark.createDataFrame([("t", "r", "i586", "release", *p) for p in pairs],
+                                  "tree string, repo string, arch string, channel string, src string, dst string")
+    paths = []
+    monkeypatch.setattr(D, "fresh_path", lambda *a, make=D.fresh_path: paths.append(make(*a)) or paths[-1])
+    got = {(r.fullname, r.needs): r.depth for r in D.dependency_closure(None, edges).collect()}
+    far = {(f"a{i:03}", name): depth for i in range(600)
+           for name, depth in [*((f"b{j:02}", 2) for j in range(20)), ("z", 3)]}
+    assert got == {p: 1 for p in pairs} | far | {("m", "z"): 2}
+    assert spark.read.parquet(paths[0]).count() < len(got) / 20
+
+
 def _keep_tables(monkeypatch, module, name):
     """The tables that ``module`` writes through its function ``name``."""
     tables, write = [], getattr(module, name)
