@@ -42,6 +42,10 @@ MIN_WORDS = 10
 #: Largest percentage of words that may lie in repeated windows.
 MAX_REPEATED_PERCENT = 20
 SYMBOLS = r"[#*$%&|<>]"
+#: Bitmaps that hashed ids are marked in, of 32,768 bits each. With many more than their
+#: 33 million bits of ids, texts are no longer told apart by them and all are shuffled.
+ID_BITMAPS = 1024
+BITMAP_BITS = 32_768
 
 
 def _starts_covered(starts: Column) -> Column:
@@ -61,12 +65,32 @@ def _repeated_starts(ordered: str) -> Column:
 
 
 def _trusted_ids(trusted: DataFrame) -> DataFrame:
-    """Every trusted id once, and whether it is left out of the count. As their size is
-    known, Spark sends them to the texts while they are few."""
+    """Every trusted id once, and whether it is left out of the count."""
     return stored(trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
                   .withColumn("left_out", F.pmod(F.xxhash64("trusted_id", F.lit(1)), F.lit(4)) == 0))
 
 
+def _sift(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``text`` of the ``docs`` whose id may be in ``ids``, and of those
+    whose id is not.
+
+    Only bitmaps of hashed ids go to the texts, 4 MB at most, so that a join with the
+    ids themselves need not shuffle the texts of the whole corpus.
+    """
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(name).cast("string")), F.lit(ID_BITMAPS * BITMAP_BITS))
+
+    bitmaps = (ids.select(place("trusted_id").alias("place"))
+               .groupBy(F.expr(f"place div {BITMAP_BITS}").alias("part"))
+               .agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("bitmap")))
+    byte = F.conv(F.hex(F.expr(f"substring(bitmap, cast(place % {BITMAP_BITS} div 8 as int) + 1, 1)")), 16, 10)
+    marked = F.coalesce(F.expr("shiftleft(1, cast(place % 8 as int))").bitwiseAND(byte.cast("int")) != 0, F.lit(False))
+    placed = (docs.select("doc_id", "text", place("doc_id").alias("place"))
+              .withColumn("part", F.expr(f"place div {BITMAP_BITS}"))
+              .join(F.broadcast(bitmaps), "part", "left"))
+    return tuple(placed.where(which).select("doc_id", "text") for which in (marked, ~marked))
+
+
 def _median(numbers: DataFrame, value: Column) -> float | None:
     """The median of ``value``, from summaries that tasks merge: exact for some ten
     thousand numbers, and within a hundred-thousandth of all ranks for more."""
@@ -83,10 +107,11 @@ def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame, *, n_buckets: int
     Without any trusted text all ratios are 0.
     """
     counted = trusted_ids.where("not left_out")
-    seen = (docs.select("doc_id", "text")
-            .join(counted, F.col("doc_id") == F.col("trusted_id"), "left")
-            .select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"),
-                    words(F.col("text")).alias("w"))
+    likely, others = _sift(docs, counted)
+    seen = (likely.join(counted.hint("merge"), F.col("doc_id") == F.col("trusted_id"), "left")
+            .select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), "text")
+            .unionByName(others.select(F.lit(0).cast("long").alias("is_trusted"), "text"))
+            .select("is_trusted", words(F.col("text")).alias("w"))
             .select("is_trusted", F.inline(F.arrays_zip(
                 "w", F.slice("w", 2, F.size("w")).alias("following"))))
             .select("is_trusted", F.explode(F.array(
@@ -162,8 +187,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, *, min_ratio: float = MIN
     """
     trusted_ids = _trusted_ids(trusted)
     ratios = ngram_log_ratios(docs, trusted_ids, n_buckets=n_buckets)
-    unseen = docs.select("doc_id", "text").join(
-        trusted_ids.where("left_out"), F.col("doc_id") == F.col("trusted_id"), "left_semi")
+    left_out = trusted_ids.where("left_out")
+    unseen = _sift(docs, left_out)[0].join(
+        left_out.hint("merge"), F.col("doc_id") == F.col("trusted_id"), "left_semi")
     seen = stored(_judged(unseen, ratios, min_ratio).where("not quality.base_failed").select("quality.ratio"))
     middle = _median(seen, F.col("ratio"))
     if middle is not None:

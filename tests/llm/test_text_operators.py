@@ -336,3 +336,11 @@ def test_every_trusted_document_counts(spark):
     assert quality._trusted_ids(ids.union(ids)).count() == 24_000
     # made-up scores
     assert quality._median(spark.createDataFrame([(x,) for x in (4.0, 1.0, 9.0, 2.0)], "x double"), F.col("x")) == 3.0
+
+
+def test_only_texts_that_may_be_trusted_are_joined_with_ids(spark):
+    docs = spark.range(5_000).selectExpr("if(id = 7, null, id) as doc_id", "concat('text ', id) as text")
+    ids = quality._trusted_ids(spark.range(100, 5_100, 50).withColumnRenamed("id", "doc_id"))
+    likely, others = ({(r.doc_id, r.text) for r in part.collect()} for part in quality._sift(docs, ids))
+    assert {(i, f"text {i}") for i in range(100, 5_000, 50)} <= likely and len(likely) < 110
+    assert not likely & others and len(likely) + len(others) == 5_000 and (None, "text 7") in others
