@@ -156,3 +156,21 @@ def test_refresh_writes_only_changed_keys(spark, monkeypatch):
     got = X.refresh_index(old, new.select(*X.CATALOG_COLUMNS), new, touched)
     assert {r.fullname for r in got.collect()} == {f"p{i}.rpm" for i in range(1, 9)} and got.count() == 8
     assert [t.count() for t in tables] == [1, 2]
+
+
+def test_shared_capabilities_link_packages_without_listing_pairs(spark):
+    # made-up packages: 30 that require and 40 that provide the same name, of which one
+    # needs them back; s requires only what it provides itself
+    rows = ([(f"u{i:02}", [f"U{i}"], ["shared"]) for i in range(30)]
+            + [(f"v{i:02}", ["shared"], ["U7"] if i == 5 else []) for i in range(40)]
+            + [("s", ["S"], ["S"])])
+    index = _index(spark, rows)
+    edges = D.capability_edges(index)
+    assert edges.count() == 30 + 40 + 2 + 2
+    assert {r[4:] for r in _cycle_rows(D.find_package_cycles(index))} == {("u07", "u07", 2), ("v05", "u07", 2)}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_cycles_over_capabilities_equal_cycles_over_packages(spark, folder):
+    index = jobs.build_index_rows(spark, tables_dir(folder))
+    assert _cycle_rows(D.find_package_cycles(index)) == _cycle_rows(D.find_cycles(D.dependency_edges(index)))
