@@ -212,7 +212,8 @@ def _base_rows(catalog: DataFrame, events: DataFrame) -> DataFrame:
     """The live catalog rows of the keys the events touch, as a first
     pseudo-event (no publish) of each key."""
     touched = events.select(*CATALOG_KEY).distinct()
-    return (distinct_catalog(catalog).join(touched, CATALOG_KEY, "left_semi")
+    # Copies go after the join, which has brought them together already.
+    return (distinct_catalog(catalog.join(touched, CATALOG_KEY, "left_semi"))
             .select(F.lit(None).cast("long").alias("publish_id"),
                     F.lit(None).cast("timestamp").alias("requested_at"),
                     F.lit(-1).cast("long").alias("rank"),
@@ -302,7 +303,7 @@ def apply_changes(catalog: DataFrame, gated: DataFrame, change_lists: DataFrame,
     final = (seq.where(F.col("is_last") & F.col("after.present"))
              .select(*CATALOG_KEY, F.col("after.sha1").alias("sha1")))
     touched = seq.select(*CATALOG_KEY).distinct()
-    untouched = distinct_catalog(catalog).join(touched, CATALOG_KEY, "left_anti")
+    untouched = distinct_catalog(catalog.join(touched, CATALOG_KEY, "left_anti"))
     new_catalog = untouched.unionByName(final)
 
     real = seq.where(F.col("publish_id").isNotNull())
