@@ -18,18 +18,22 @@ HEADER_COLUMNS = ["name", "epoch", "version", "release", "provides", "requires"]
 INDEX_COLUMNS = CATALOG_COLUMNS + HEADER_COLUMNS
 
 
-def _with_headers(rows: DataFrame, store: DataFrame) -> DataFrame:
+def _with_headers(packages: DataFrame, store: DataFrame) -> DataFrame:
+    """The distinct ``packages`` that the store holds. Dealt out by hash, copies meet
+    where the headers do: one shuffle serves both."""
     headers = store.select("sha1", *HEADER_COLUMNS)
-    return rows.join(headers, "sha1").select(*INDEX_COLUMNS)
+    return distinct_catalog(packages.repartition("sha1")).join(headers, "sha1").select(*INDEX_COLUMNS)
+
+
+def _package_files(catalog: DataFrame) -> DataFrame:
+    return catalog.where(is_package_file("fullname") & F.col("sha1").isNotNull())
 
 
 def build_index_rows(catalog: DataFrame, store: DataFrame) -> DataFrame:
     """The full index: one row per distinct catalog package file (``.rpm``)
     whose content is in the store, with its header fields. Files without a
     hash, with an unknown hash, or that are not packages are left out."""
-    packages = distinct_catalog(catalog).where(
-        is_package_file("fullname") & F.col("sha1").isNotNull())
-    return _with_headers(packages, store)
+    return _with_headers(_package_files(catalog), store)
 
 
 def summarize_index(index_rows: DataFrame) -> DataFrame:
@@ -59,16 +63,17 @@ def refresh_index(old_index: DataFrame, new_catalog: DataFrame, store: DataFrame
     modes = stored(touched.groupBy(*PARTITION_KEY).agg(F.max(F.col("mode") == "full").alias("full")))
     standing = (old_index.join(modes, PARTITION_KEY, "left")
                 .where("full is null or (not full and sha1 is not null)"))
-    packages = distinct_catalog(new_catalog).where(
-        is_package_file("fullname") & F.col("sha1").isNotNull()).join(modes, PARTITION_KEY)
-    # Only keys are compared; the old rows and their headers stay where they are unless
-    # many of them vanished.
+    packages = _package_files(new_catalog).join(modes, PARTITION_KEY)
+    # Only keys are compared, and only in ``update`` partitions; the old rows and their
+    # headers stay where they are unless many of them vanished.
     changes = stored(
-        packages.select(*CATALOG_COLUMNS, F.lit(True).alias("is_new"))
+        distinct_catalog(packages.where("not full")).withColumn("is_new", F.lit(True))
         .join(standing.where("not full").select(*CATALOG_COLUMNS, F.lit(True).alias("is_old")), CATALOG_COLUMNS, "full")
         .where("is_new is null or is_old is null").select(*CATALOG_COLUMNS, "is_new"))
     kept = standing.join(changes.where("is_new is null").select(*CATALOG_COLUMNS), CATALOG_COLUMNS, "left_anti")
-    return kept.select(*INDEX_COLUMNS).unionByName(_with_headers(changes.where("is_new"), store))
+    added = packages.where("full").select(*CATALOG_COLUMNS).unionByName(
+        changes.where("is_new").select(*CATALOG_COLUMNS))
+    return kept.select(*INDEX_COLUMNS).unionByName(_with_headers(added, store))
 
 
 def partitions_to_index(touched: DataFrame, stored_index: DataFrame,

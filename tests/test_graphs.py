@@ -174,3 +174,26 @@ def test_shared_capabilities_link_packages_without_listing_pairs(spark):
 def test_cycles_over_capabilities_equal_cycles_over_packages(spark, folder):
     index = jobs.build_index_rows(spark, tables_dir(folder))
     assert _cycle_rows(D.find_package_cycles(index)) == _cycle_rows(D.find_cycles(D.dependency_edges(index)))
+
+
+def test_refresh_compares_no_keys_of_partitions_rebuilt_in_full(spark, monkeypatch):
+    # made-up packages: p0 goes and p8 comes, listed twice
+    old, new = (_index(spark, [(f"p{i}.rpm", [], []) for i in ids]) for ids in (range(8), range(1, 9)))
+    tables = _keep_tables(monkeypatch, X, "stored")
+    touched = old.select("tree", "repo", "is_debug", "arch", "channel").distinct().selectExpr("*", "'full' as mode")
+    catalog = new.select(*X.CATALOG_COLUMNS)
+    got = X.refresh_index(old, catalog.unionByName(catalog), new, touched)
+    assert sorted(r.fullname for r in got.collect()) == [f"p{i}.rpm" for i in range(1, 9)]
+    assert [t.count() for t in tables] == [1, 0]
+
+
+def test_index_rows_shuffle_catalog_and_store_once_each(spark):
+    index = _index(spark, [("a.rpm", ["A"], []), ("b.rpm", ["B"], ["A"])])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = X.build_index_rows(index.select(*X.CATALOG_COLUMNS), index)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
