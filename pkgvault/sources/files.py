@@ -7,28 +7,33 @@ from pyspark.sql import functions as F
 
 from pkgvault import schemas
 
-#: Layout of build outputs: ``<root>/<build_id>/<stage>/<file name>``.
+#: Layout of build outputs: ``<build_id>/<stage>/<file name>``, at any depth under the root.
 ARTIFACT_PATH_PATTERN = r"/([0-9]+)/(src-rpm|rpm)/([^/]+)$"
+#: Build outputs are many small files, of which Spark would put a few dozen in a task.
+SCAN_TASKS_PER_CORE = 16
 
 
 def scan_artifacts(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Read build output files as ``build_id, stage, file_name, content``.
 
     Files are read as binary; the glob filter is applied while listing, so
-    non-matching files are never opened. Names starting with ``.`` or ``_``
+    non-matching files are never opened. Nor are those that a later filter on
+    build, stage or file name leaves out. Names starting with ``.`` or ``_``
     are skipped by Spark's file listing.
     """
     raw = (spark.read.format("binaryFile")
            .option("pathGlobFilter", glob)
            .option("recursiveFileLookup", True)
            .load(root))
-    path = F.col("path")
+    # Spark picks files by their metadata before it opens any. The path there is
+    # percent-encoded, but its plus signs are literal.
+    part = lambda i: F.regexp_extract("_metadata.file_path", ARTIFACT_PATH_PATTERN, i)
     return raw.select(
-        F.regexp_extract(path, ARTIFACT_PATH_PATTERN, 1).cast("long").alias("build_id"),
-        F.regexp_extract(path, ARTIFACT_PATH_PATTERN, 2).alias("stage"),
-        F.regexp_extract(path, ARTIFACT_PATH_PATTERN, 3).alias("file_name"),
+        part(1).cast("long").alias("build_id"),
+        part(2).alias("stage"),
+        F.url_decode(F.replace(part(3), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("content"),
-    ).where(F.col("stage") != "")
+    ).where(F.col("stage") != "").coalesce(SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def write_catalog(catalog: DataFrame, path: str) -> None:

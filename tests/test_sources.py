@@ -142,6 +142,21 @@ def test_artifact_files_read_back_to_table(spark):
     assert_same_rows(actual, sorted(set(want), key=repr), "artifact files")
 
 
+def test_artifact_scan_opens_only_files_that_are_asked_for(spark, tmp_path):
+    names = ["a b.log", "g++^1~2%41.log", "é#?.log", *[f"{i}.rpm" for i in range(300)]]
+    for i, name in enumerate(names):
+        folder = tmp_path / "group" / str(i % 7) / "rpm"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(name.encode())
+    scanned = files.scan_artifacts(spark, str(tmp_path))
+    assert {(r.build_id, r.stage, r.file_name, bytes(r.content)) for r in scanned.collect()} == {
+        (i % 7, "rpm", name, name.encode()) for i, name in enumerate(names)}
+    for i, name in enumerate(names[3:], 3):
+        (tmp_path / "group" / str(i % 7) / "rpm" / name).unlink()
+    logs = scanned.where("stage = 'rpm' and endswith(file_name, '.log')")
+    assert {r.file_name for r in logs.collect()} == set(names[:3])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_catalog_round_trip(spark, folder):
     where = tables_dir(folder)
