@@ -39,7 +39,7 @@ TOP = 2000
 #: which then take more space, so corpora of many billions of words want more places.
 PLACE_BITS = 25
 BLOCK_BITS = 16
-#: Bytes of text split at a time, and windows counted at a time.
+#: Bytes of text split at a time, and windows and words that a task holds.
 TEXT_BLOCK = 1 << 22
 WINDOW_BLOCK = 1 << 21
 MAX_VOCABULARY = 1_000_000
@@ -112,14 +112,15 @@ class Vocabulary(dict):
                 at, hashes = at[kept], hashes[kept]
             yield length, at, hashes
 
-    def is_full(self) -> bool:
-        return len(self.words) > MAX_VOCABULARY
+
+def is_full(live: dict[str, Vocabulary]) -> bool:
+    return sum(len(v.words) for v in live.values()) > MAX_VOCABULARY
 
 
 def split_texts(batches: Iterator[pa.RecordBatch], live: dict[str, Vocabulary],
                 filters: tuple[np.ndarray, ...] = ()) -> Iterator[tuple[Vocabulary, np.ndarray]]:
     """Word numbers of all texts, with breaks around pieces, a block of texts of one
-    language at a time. A full vocabulary leaves ``live`` once its block is done."""
+    language at a time. Full vocabularies leave ``live`` once a block is done."""
     for batch in batches:
         texts = defaultdict(list)
         for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -133,8 +134,8 @@ def split_texts(batches: Iterator[pa.RecordBatch], live: dict[str, Vocabulary],
                 words = live[language]
                 block = BREAK.join([b"", *found[a:b], b""]).translate(CHARACTERS)
                 yield words, words.number(block.replace(BREAK, b" " + BREAK + b" ").split())
-                if words.is_full():
-                    del live[language]
+                if is_full(live):
+                    live.clear()
 
 
 def frequent_places(docs: DataFrame, min_count: int, filters: tuple[np.ndarray, ...] = ()) -> np.ndarray:
@@ -181,14 +182,13 @@ def frequent_places(docs: DataFrame, min_count: int, filters: tuple[np.ndarray,
     return bits.ravel()
 
 
-def count_windows(docs: DataFrame, min_count: int) -> DataFrame:
-    """Padded windows and how often they occur: ``lang``, ``w1`` to ``w5`` and ``n``.
-
-    ``docs`` has ``lang`` and ``text`` (binary), neither null. A window is padded with
-    empty words after its piece's end and from where it is too rare to be a phrase. One
-    that starts with a rare word is empty throughout.
-    """
+def task_windows(docs: DataFrame, min_count: int, held: int = WINDOW_BLOCK) -> DataFrame:
+    """Windows as :func:`count_windows` gives them, but with a count per task, or several
+    where more than about ``held`` windows differ."""
     short = frequent_places(docs, min_count)
+    # Every task passes on each frequent phrase that it meets. With one task per core, these
+    # rows don't grow with the number of tasks as well as with that of phrases.
+    docs = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     filters = short, frequent_places(docs, min_count, (short,))
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -200,28 +200,49 @@ def count_windows(docs: DataFrame, min_count: int) -> DataFrame:
         return columns[:, ids != 0]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        live, waiting = {}, defaultdict(list)
-
-        def counted(words: Vocabulary) -> Iterator[pa.RecordBatch]:
-            columns = np.concatenate(waiting.pop(words.language), 1)
-            table = pa.table(dict(zip(COLUMNS, columns))).group_by(COLUMNS, use_threads=False).aggregate(
-                [([], "count_all")])
-            names = pa.array(words.words, pa.binary())
-            for part in table.to_batches(max_chunksize=100_000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([words.language] * part.num_rows), *(names.take(part.column(c)) for c in COLUMNS),
-                     part.column("count_all")], ["lang", *COLUMNS, "n"])
+        live, waiting = {}, {}
+
+        def add_up() -> None:
+            for language, table in waiting.items():
+                table = pa.concat_tables(table).group_by(COLUMNS, use_threads=False).aggregate([("n", "sum")])
+                waiting[language] = [table.rename_columns([*COLUMNS, "n"])]
+
+        def n_waiting() -> int:
+            return sum(t.num_rows for tables in waiting.values() for t in tables)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            add_up()
+            for language, (table,) in waiting.items():
+                names = pa.array(live[language].words, pa.binary())
+                for part in table.to_batches(max_chunksize=100_000):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([language] * part.num_rows), *(names.take(part.column(c)) for c in COLUMNS),
+                         part.column("n")], ["lang", *COLUMNS, "n"])
+            waiting.clear()
 
         for words, ids in split_texts(batches, live, shared.value):
-            waiting[words.language].append(windows(words, ids))
-            if words.is_full() or sum(w.shape[1] for w in waiting[words.language]) > WINDOW_BLOCK:
-                yield from counted(words)
-        for words in live.values():
-            if words.language in waiting:
-                yield from counted(words)
-
-    schema = f"lang string, {', '.join(c + ' binary' for c in COLUMNS)}, n long"
-    return docs.mapInArrow(count, schema).groupBy(
+            found = windows(words, ids)
+            waiting.setdefault(words.language, []).append(
+                pa.table([*found, np.ones(found.shape[1], np.int64)], [*COLUMNS, "n"]))
+            many = n_waiting() > held
+            if many:
+                add_up()
+            # Few different windows stay, as most come again in later texts
+            if is_full(live) or many and n_waiting() > held // 2:
+                yield from counted()
+        yield from counted()
+
+    return docs.mapInArrow(count, f"lang string, {', '.join(c + ' binary' for c in COLUMNS)}, n long")
+
+
+def count_windows(docs: DataFrame, min_count: int) -> DataFrame:
+    """Padded windows and how often they occur: ``lang``, ``w1`` to ``w5`` and ``n``.
+
+    ``docs`` has ``lang`` and ``text`` (binary), neither null. A window is padded with
+    empty words after its piece's end and from where it is too rare to be a phrase. One
+    that starts with a rare word is empty throughout.
+    """
+    return task_windows(docs, min_count).groupBy(
         "lang", *[F.col(c).cast("string").alias(c) for c in COLUMNS]).agg(F.sum("n").alias("n"))
 
 

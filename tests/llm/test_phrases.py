@@ -64,6 +64,18 @@ def test_equals_brute_force(spark, rows, top):
     assert len(found) > 20
 
 
+def test_windows_are_counted_once_per_core(spark):
+    docs = spark.createDataFrame([("en" if i % 2 else "fr", b"to be or not to be") for i in range(600)],
+                                 "lang string, text binary").repartition(60)
+    # Six windows begin with one of the words, and those of both languages differ
+    assert phrases.task_windows(docs, 100).count() <= 12 * spark.sparkContext.defaultParallelism
+    totals = [Counter(), Counter()]
+    for total, held in zip(totals, (phrases.WINDOW_BLOCK, 3)):
+        for *window, n in phrases.task_windows(docs, 100, held).collect():
+            total[tuple(map(str, window))] += n
+    assert totals[0] == totals[1] and set(totals[0].values()) == {300}
+
+
 def test_full_vocabularies_are_given_up(monkeypatch):
     monkeypatch.setattr(phrases, "MAX_VOCABULARY", 3)
     monkeypatch.setattr(phrases, "TEXT_BLOCK", 4)
